@@ -54,7 +54,7 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 def parse_csv_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every well-formed record as text fields under normalised names."""
     _, data = cl.parse_lines(read_lines(spark, folder))
-    return cl.long_values(data)
+    return cl.long_values(data).drop("position")
 
 
 def quarantine_rows(data: DataFrame) -> DataFrame:

@@ -8,15 +8,17 @@ takes ``(spark, folder)`` where ``folder`` holds ``<table>.parquet`` files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import integrity as ig
 from quayside.operators import profile as pf
 from quayside.operators.util import union_all
+from quayside.session import work_folder
 from quayside.sources.tables import read_landing, read_table
-from quayside.spec import (ISSUED_STATUS, LIBRARY, LIBRARY_FOREIGN_KEYS, LIBRARY_TABLES,
-                           TableSpec)
+from quayside.spec import ISSUED_STATUS, LIBRARY_FOREIGN_KEYS, LIBRARY_TABLES
 
 
 def _landing(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -45,9 +47,17 @@ def blank_cells_profile(spark: SparkSession, folder: str) -> DataFrame:
     return pf.for_tables(pf.blank_cells, _landing(spark, folder))
 
 
-def all_null_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing columns that hold only true nulls."""
-    return pf.for_tables(pf.all_null_columns, _landing(spark, folder))
+def all_null_columns(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Landing columns that hold only true nulls.
+
+    Each table is also written to ``out`` (by default a new folder under the
+    shared checkpoint root) without those columns, as the cleaned export is.
+    """
+    tables = _landing(spark, folder)
+    out = out or work_folder(spark, "without_null_columns")
+    for name, df in tables.items():
+        pf.drop_all_null_columns(df).write.mode("overwrite").parquet(os.path.join(out, name))
+    return pf.for_tables(pf.all_null_columns, tables)
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -181,10 +181,14 @@ def parse_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
     return headers, data_records(records, headers, salt)
 
 
-def long_values(data: DataFrame) -> DataFrame:
+def long_values(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Well-formed records exploded to one row per column: file_path,
-    line_no, column_name, value."""
+    line_no, position (from 1), column_name, value, plus ``keep`` columns."""
     good = data.where(F.col("well_formed"))
-    return good.select("file_path", "line_no",
-                       F.inline(F.arrays_zip(F.col("column_names").alias("column_name"),
-                                             F.col("fields").alias("value"))))
+    zipped = F.arrays_zip(F.col("column_names").alias("column_name"),
+                          F.col("fields").alias("value"))
+    return (good.select("file_path", "line_no", *keep, F.posexplode(zipped))
+            .select("file_path", "line_no", *keep,
+                    (F.col("pos") + 1).cast("int").alias("position"),
+                    F.col("col.column_name").alias("column_name"),
+                    F.col("col.value").alias("value")))

@@ -140,3 +140,11 @@ LIBRARY_FOREIGN_KEYS: tuple[tuple[str, ForeignKey], ...] = (
 # The landing export of return_status carries two more columns that the typed
 # table does not keep.
 LANDING_EXTRA_COLUMNS = {"return_status": ("return_book_name", "return_book_isbn")}
+
+# Column order of each table's landing export (the typed columns plus any
+# columns the typed table drops, in file order).
+LANDING_COLUMNS = {
+    t.name: t.column_names for t in LIBRARY_TABLES
+}
+LANDING_COLUMNS["return_status"] = ["return_id", "issued_id", "return_book_name", "return_date",
+                                    "return_book_isbn"]

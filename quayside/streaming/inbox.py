@@ -32,7 +32,10 @@ from quayside.plans.inbox_reports import MAX_ERRORS
 from quayside.plans.ingest import REPORT_COLUMNS, plan_ingest
 from quayside.session import ensure_checkpoint_dir
 
-FOLDER = F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1)
+
+def folder_of(path: str = "file_path"):
+    """The folder part of a file path (everything before the last '/')."""
+    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
@@ -45,7 +48,7 @@ def process_batch(batch: DataFrame, batch_id: int, target: str,
     """Handle one micro-batch of lines (see the module description)."""
     spark = batch.sparkSession
     store = os.path.join(target, "lines")
-    stored = (batch.select("file_path", "line_no", "line", FOLDER.alias("folder"))
+    stored = (batch.select("file_path", "line_no", "line", folder_of().alias("folder"))
               .withColumn("batch_id", F.lit(batch_id).cast("long")))
     _overwrite_partitions(stored, store, "folder", "batch_id")
     touched = (spark.read.parquet(store).where(F.col("batch_id") == batch_id)

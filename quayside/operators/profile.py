@@ -73,17 +73,27 @@ def all_null_columns(df: DataFrame, table_name: str) -> DataFrame:
 def approx_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
     """Exact row and null counts with a HyperLogLog++ distinct estimate.
 
-    With ``rsd=0.01`` the estimate's relative standard deviation is 1%, so a
-    5% tolerance is five deviations; small columns are counted nearly exactly.
-    The sketch merges map-side, so the cost is one pass with no shuffle of
-    values.
+    The table is unpivoted to (column, value) inside each task and
+    aggregated per column, so every column keeps one sketch and only
+    partial sketches are shuffled.  With ``rsd=0.01`` the estimate's relative
+    standard deviation is 1%, so a 5% tolerance is five deviations; small
+    columns are counted nearly exactly.
     """
-    n_rows = F.count(F.lit(1))
-    rows = [F.struct(*_tc(table_name, c), n_rows.alias("n_rows"),
-                     count_where(F.col(c).isNull()).alias("n_null"),
-                     F.approx_count_distinct(F.col(c), rsd).cast("double").alias("approx_distinct"))
-            for c in df.columns]
-    return per_column_rows(df, rows)
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in df.columns])))
+    stats = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        count_where(F.col("value").isNull()).alias("n_null"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
+    # Every column gets a row, also when the table is empty.
+    names = df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name")) for c in df.columns])))
+    return names.join(stats, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
+        F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))
 
 
 def for_tables(fn, tables: dict[str, DataFrame], **kwargs) -> DataFrame:

@@ -45,8 +45,7 @@ def header_columns(headers: DataFrame) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Safe, unique, lower-case column names for every CSV file's header."""
-    lines = cl.csv_lines_only(read_lines(spark, folder))
-    return header_columns(cl.file_headers(cl.split_records(lines)))
+    return header_columns(cl.parse_headers(read_lines(spark, folder)))
 
 
 # ---------------------------------------------------------------- records
@@ -246,7 +245,7 @@ def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Table names whose files arrive with differing normalised headers."""
     lines = read_lines(spark, folder)
     cat = file_catalog(lines).where("counted").select("file_path", "table_name")
-    headers = cl.file_headers(cl.split_records(cl.csv_lines_only(lines)))
+    headers = cl.parse_headers(lines)
     sig = (headers.join(cat, "file_path")
            .groupBy("table_name", F.array_join("column_names", ",").alias("header"))
            .agg(F.count(F.lit(1)).alias("n_files")))

@@ -19,7 +19,10 @@ lines, so the running total is never computed by one task per file:
 3. the carries are joined back on (file, chunk), co-partitioned with step 1.
 
 Only lines of records that span several lines are grouped to rebuild the
-record text; single-line records (nearly all) are never regrouped.
+record text; single-line records (nearly all) are never regrouped.  Each
+file's header is parsed from its first record and attached to the lines per
+(file, chunk), so the chunk window's shuffle is the only one that moves all
+lines, and no task ever holds more than one chunk of one file for it.
 """
 
 from __future__ import annotations
@@ -30,7 +33,6 @@ from pyspark.sql import functions as F
 from quayside.functions.names import BOM, dedupe_names, sanitize_name
 
 DEFAULT_CHUNK_LINES = 1 << 16
-DEFAULT_HEADER_SALT = 32
 
 # A quoted field: opening quote, text without quotes or with doubled quotes,
 # closing quote.  Written as an unrolled loop with possessive quantifiers so
@@ -51,9 +53,16 @@ def csv_lines_only(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_path").endswith(".csv"))
 
 
-def split_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Records of every file: file_path, line_no (first physical line),
-    record_no (1 = header), n_lines and text (without the closing line ending)."""
+def mark_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
+               ) -> tuple[DataFrame, DataFrame]:
+    """Mark every line with its record: (marked lines, per-chunk carries).
+
+    Marked lines keep file_path, line_no, line and add ``_chunk``,
+    ``_start`` (the line starts a record), ``_ends`` (its line feed ends the
+    record), ``_rec_line`` (the record's first line) and ``_rec_no`` (the
+    record's ordinal in the file, 1 = header).  They stay hash-partitioned
+    by (file_path, _chunk), so later joins on that pair do not move them.
+    """
     chunk = F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("long")
     base = (lines.select("file_path", "line_no", "line")
             .withColumn("_chunk", chunk)
@@ -96,25 +105,45 @@ def split_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> D
                   F.max(F.when(F.col("_start"), F.col("line_no"))).over(upto),
                   F.col("_carry_start")))
               .withColumn("_rec_no", F.col("_carry_cnt")
-                          + F.count_if(F.col("_start")).over(upto)))
+                          + F.count_if(F.col("_start")).over(upto))
+              .drop("_q", "_lb", "_cp", "_carry_start", "_carry_cnt"))
+    return marked, carry.select("file_path", "_chunk")
 
-    def strip_cr(c: Column) -> Column:
-        return F.regexp_replace(c, "\r$", "")
 
+def _strip_cr(c: Column) -> Column:
+    return F.regexp_replace(c, "\r$", "")
+
+
+def assemble_records(marked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records from marked lines: file_path, line_no (first line),
+    record_no, n_lines, text (without the closing line ending), plus the
+    per-file ``keep`` columns.
+
+    Single-line records (nearly all) are taken as they are; only the lines
+    of records spanning several lines are grouped, per record.
+    """
     single = (marked.where(F.col("_start") & F.col("_ends"))
               .select("file_path", "line_no", F.col("_rec_no").alias("record_no"),
-                      F.lit(1).alias("n_lines"), strip_cr(F.col("line")).alias("text")))
-    multi_lines = marked.where(~(F.col("_start") & F.col("_ends")))
-    multi = (multi_lines.groupBy("file_path", F.col("_rec_line").alias("line_no"))
+                      F.lit(1).alias("n_lines"), _strip_cr(F.col("line")).alias("text"), *keep))
+    multi = (marked.where(~(F.col("_start") & F.col("_ends")))
+             .groupBy("file_path", F.col("_rec_line").alias("line_no"))
              .agg(F.max(F.when(F.col("_start"), F.col("_rec_no"))).alias("record_no"),
                   F.count(F.lit(1)).cast("int").alias("n_lines"),
-                  F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
+                  F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
+                  *[F.first(k).alias(k) for k in keep])
              .select("file_path", "line_no", "record_no", "n_lines",
-                     strip_cr(F.array_join(F.transform("_parts", lambda p: p["line"]),
-                                           "\n")).alias("text")))
+                     _strip_cr(F.array_join(F.transform("_parts", lambda p: p["line"]),
+                                            "\n")).alias("text"), *keep))
     return single.unionByName(multi)
 
 
+def split_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Records of every file: file_path, line_no (first physical line),
+    record_no (1 = header), n_lines and text (without the closing line ending)."""
+    marked, _ = mark_lines(lines, chunk_lines)
+    return assemble_records(marked)
+
+
 def raw_fields(text: Column) -> Column:
     """The raw (still quoted) field texts of a record."""
     return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
@@ -149,36 +178,37 @@ def file_headers(records: DataFrame) -> DataFrame:
                       F.size("raw_names").alias("n_expected"))
 
 
-def attach_headers(data: DataFrame, headers: DataFrame,
-                   salt: int = DEFAULT_HEADER_SALT) -> DataFrame:
-    """Join each data record to its file's header.
+def parse_headers(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Headers of every ``.csv`` file among ``lines`` (see :func:`file_headers`)."""
+    marked, _ = mark_lines(csv_lines_only(lines), chunk_lines)
+    return file_headers(assemble_records(marked.where(F.col("_rec_no") == 1)))
+
+
+def with_fields(data: DataFrame) -> DataFrame:
+    """Add fields, n_fields and well_formed to records carrying n_expected."""
+    return (data.withColumn("fields", record_fields(F.col("text")))
+            .withColumn("n_fields", F.size("fields"))
+            .withColumn("well_formed", F.col("n_fields") == F.col("n_expected")))
+
+
+def parse_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
+                ) -> tuple[DataFrame, DataFrame]:
+    """(headers, data records) of every ``.csv`` file among ``lines``.
 
-    One file can hold a large share of all records, so the join key is
-    salted: records spread over ``salt`` buckets per file and the (small)
-    header rows are replicated to each bucket.
+    Data records: file_path, line_no, record_no, n_lines, text, column_names,
+    n_expected, fields, n_fields, well_formed.  The header of each file is
+    parsed from its first record (a handful of lines) and attached per
+    (file, chunk): the one row per chunk is moved to the lines, which stay
+    where the record split left them, so no file - however large - is ever
+    gathered into one task.
     """
-    d = data.withColumn("_salt", F.pmod(F.xxhash64("line_no"), F.lit(salt)))
-    h = headers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    return d.join(h, ["file_path", "_salt"]).drop("_salt")
-
-
-def data_records(records: DataFrame, headers: DataFrame,
-                 salt: int = DEFAULT_HEADER_SALT) -> DataFrame:
-    """Data records with their fields and header: file_path, line_no,
-    record_no, text, fields, n_fields, n_expected, column_names, well_formed."""
-    data = (records.where(F.col("record_no") > 1)
-            .withColumn("fields", record_fields(F.col("text")))
-            .withColumn("n_fields", F.size("fields")))
-    out = attach_headers(data, headers.select("file_path", "column_names", "n_expected"), salt)
-    return out.withColumn("well_formed", F.col("n_fields") == F.col("n_expected"))
-
-
-def parse_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
-                salt: int = DEFAULT_HEADER_SALT) -> tuple[DataFrame, DataFrame]:
-    """(headers, data records) of every ``.csv`` file among ``lines``."""
-    records = split_records(csv_lines_only(lines), chunk_lines)
-    headers = file_headers(records)
-    return headers, data_records(records, headers, salt)
+    marked, chunks = mark_lines(csv_lines_only(lines), chunk_lines)
+    headers = file_headers(assemble_records(marked.where(F.col("_rec_no") == 1)))
+    per_chunk = chunks.join(headers.select("file_path", "column_names", "n_expected"),
+                            "file_path")
+    body = marked.where(F.col("_rec_no") > 1).join(per_chunk, ["file_path", "_chunk"])
+    data = assemble_records(body, keep=("column_names", "n_expected"))
+    return headers, with_fields(data)
 
 
 def long_values(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.casts import try_date
 from quayside.operators import integrity as ig
 from quayside.operators import profile as pf
 from quayside.operators.util import union_all
@@ -187,3 +188,23 @@ def preview_loans(spark: SparkSession, folder: str) -> DataFrame:
     loans = read_table(spark, folder, "issued_status")
     return preview(loans, 5, ["issued_id", "issued_member_id", "issued_book_name",
                               "issued_date", "issued_book_isbn", "issued_emp_id"])
+
+
+def returns_before_loan(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns dated before their loan was issued - a temporal integrity check.
+
+    Both dates use the safe conversion; a return is compared with the
+    earliest issue date among the loan rows sharing its exact loan id (loans
+    are reduced to one row per id first, so repeated loans never multiply a
+    return).  One row per such return row: return_id, issued_id, issued_date,
+    return_date, days_early.
+    """
+    returns, loans = _returns_and_loans(spark, folder)
+    first_issue = (loans.where(F.col("issued_id").isNotNull())
+                   .groupBy("issued_id").agg(F.min(try_date(F.col("issued_date")))
+                                             .alias("issued_date")))
+    r = returns.select("return_id", "issued_id", try_date(F.col("return_date")).alias("return_date"))
+    joined = r.join(first_issue, "issued_id")
+    return (joined.where(F.col("return_date") < F.col("issued_date"))
+            .select("return_id", "issued_id", "issued_date", "return_date",
+                    F.datediff("issued_date", "return_date").alias("days_early")))

@@ -249,3 +249,12 @@ def _scorecard(s) -> str:
 
 
 DATA_QUALITY_SCORECARD_SQL = _union([_scorecard(s) for s in LIBRARY_TABLES])
+
+RETURNS_BEFORE_LOAN_SQL = (
+    "SELECT r.return_id, r.issued_id, l.issued_date, r.return_date, "
+    "CAST(date_diff('day', r.return_date, l.issued_date) AS INTEGER) AS days_early FROM "
+    f"(SELECT return_id, issued_id, {date_sql(q('return_date'))} AS return_date "
+    "FROM return_status) r JOIN "
+    f"(SELECT issued_id, min({date_sql(q('issued_date'))}) AS issued_date FROM issued_status "
+    "WHERE issued_id IS NOT NULL GROUP BY issued_id) l ON l.issued_id = r.issued_id "
+    "WHERE r.return_date < l.issued_date")

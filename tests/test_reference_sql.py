@@ -35,6 +35,7 @@ CASES = {
     "orphan_return_keys": (lr.orphan_return_keys, sql.ORPHAN_RETURN_KEYS_SQL),
     "length_violations": (lr.length_violations, sql.LENGTH_VIOLATIONS_SQL),
     "preview_loans": (lr.preview_loans, sql.PREVIEW_LOANS_SQL),
+    "returns_before_loan": (lr.returns_before_loan, sql.RETURNS_BEFORE_LOAN_SQL),
     "decimal_cast_failures": (cr.decimal_cast_failures, sql.DECIMAL_CAST_FAILURES_SQL),
     "date_cast_failures": (cr.date_cast_failures, sql.DATE_CAST_FAILURES_SQL),
     "cast_failure_summary": (cr.cast_failure_summary, sql.CAST_FAILURE_SUMMARY_SQL),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.casts import try_date, try_money
+from quayside.functions.names import dedupe_names, sanitize_name
 from quayside.spec import DATE, DECIMAL, ColumnSpec, TableSpec
 
 
@@ -30,3 +31,31 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     are checked separately), and no row is removed.
     """
     return df.select(*[conform_column(df, c) for c in spec.columns])
+
+
+def as_text(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cast ``columns`` to text (null stays null); for numbers, go through
+    ``decimal`` first so large values are not written with an exponent."""
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.name in columns:
+            if f.dataType.typeName() in ("double", "float"):
+                c = c.cast("decimal(38,10)").cast("string")
+                c = F.regexp_replace(F.regexp_replace(c, r"0+$", ""), r"\.$", "")
+            out.append(c.cast("string").alias(f.name))
+        else:
+            out.append(c)
+    return df.select(*out)
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename ``df``'s columns to safe, unique, lower-case identifiers.
+
+    The names are run through the same Column rules as CSV headers (one tiny
+    row of metadata), so tables and files are named alike.
+    """
+    names = df.sparkSession.range(1).select(
+        F.array(*[F.lit(c) for c in df.columns]).alias("n"))
+    new = names.select(dedupe_names(F.transform("n", sanitize_name)).alias("d")).first()["d"]
+    return df.toDF(*new)

@@ -184,7 +184,8 @@ def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:
     return inferred_types(headers, data).drop("position")
 
 
-def read_inferred(headers: DataFrame, data: DataFrame) -> DataFrame:
+def read_inferred(headers: DataFrame, data: DataFrame,
+                  overrides: dict[str, str] | None = None) -> DataFrame:
     """Well-formed values with their column's inferred type applied.
 
     Long form, since files differ in columns and types: file_path, line_no,
@@ -193,6 +194,10 @@ def read_inferred(headers: DataFrame, data: DataFrame) -> DataFrame:
     that matches the type.  Missing values (null, empty, ``NULL``) are null.
     """
     types = inferred_types(headers, data).select("file_path", "column_name", "inferred_type")
+    for name, kind in (overrides or {}).items():
+        types = types.withColumn("inferred_type", F.when(F.col("column_name") == name,
+                                                         F.lit(kind))
+                                 .otherwise(F.col("inferred_type")))
     vals = cl.long_values(data).join(types, ["file_path", "column_name"])
     t = F.when(~is_missing_token(F.col("value")), trim_spaces(F.col("value")))
     ty = F.col("inferred_type")

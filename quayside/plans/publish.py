@@ -45,8 +45,8 @@ def input_fingerprint(frames: list[DataFrame]) -> str:
 
 def publish(spark: SparkSession, target: str, run_id: str) -> None:
     """Append ``run_id`` to the publish log (one small committed file)."""
-    spark.createDataFrame([(run_id, time.time_ns())], "run_id string, seq long") \
-        .coalesce(1).write.mode("append").parquet(publish_log_path(target))
+    (spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(time.time_ns()).alias("seq"))
+     .write.mode("append").parquet(publish_log_path(target)))
 
 
 def published_run(spark: SparkSession, target: str) -> str | None:

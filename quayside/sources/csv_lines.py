@@ -151,18 +151,37 @@ def raw_fields(text: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Field value: quotes removed and doubled quotes undone; an empty
-    unquoted field is null, a quoted empty field is the empty string."""
+    unquoted field is null, a quoted empty field is the empty string.
+
+    A field that is one well-formed quoted string takes a plain string path;
+    only a quoted field followed by stray text needs the pattern.
+    """
+    inner = F.substring(field, 2, F.length(field) - 2)
+    undoubled = F.replace(inner, F.lit('""'), F.lit('"'))
+    well_formed = (field.endswith('"') & (F.length(field) >= 2)
+                   & ~F.replace(inner, F.lit('""'), F.lit("")).contains('"'))
     quoted = F.regexp_extract(field, "^(" + QUOTED + ")", 1)
-    inner = F.replace(F.substring(quoted, 2, F.length(quoted) - 2), F.lit('""'), F.lit('"'))
     rest = F.substring(field, F.length(quoted) + 1, F.length(field))
     return (F.when(field == F.lit(""), F.lit(None).cast("string"))
-            .when(F.length(quoted) >= 2, F.concat(inner, rest))
+            .when(~field.startswith('"'), field)
+            .when(well_formed, undoubled)
+            .when(F.length(quoted) >= 2,
+                  F.concat(F.replace(F.substring(quoted, 2, F.length(quoted) - 2),
+                                     F.lit('""'), F.lit('"')), rest))
             .otherwise(field))
 
 
 def record_fields(text: Column) -> Column:
-    """Array of field values of a record, unquoted."""
-    return F.transform(raw_fields(text), unquote)
+    """Array of field values of a record, unquoted.
+
+    Records without a quote character are split on commas directly; only
+    records holding quotes go through the field pattern.  An empty record
+    has no fields.
+    """
+    plain = F.transform(F.split(text, ",", -1), lambda f: F.when(f != F.lit(""), f))
+    return (F.when(text == F.lit(""), F.array().cast("array<string>"))
+            .when(~text.contains('"'), plain)
+            .otherwise(F.transform(raw_fields(text), unquote)))
 
 
 def file_headers(records: DataFrame) -> DataFrame:

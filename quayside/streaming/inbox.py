@@ -29,8 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.inbox_reports import MAX_ERRORS
-from quayside.plans.ingest import REPORT_COLUMNS, plan_ingest
-from quayside.session import ensure_checkpoint_dir
+from quayside.plans.ingest import REPORT_COLUMNS, plan_ingest, table_stage
 
 
 def folder_of(path: str = "file_path"):
@@ -55,7 +54,8 @@ def process_batch(batch: DataFrame, batch_id: int, target: str,
                .select("folder").distinct())
     lines = spark.read.parquet(store).join(touched, "folder", "left_semi") \
         .select("file_path", "line_no", "line")
-    plan = plan_ingest(lines, max_errors, stage=lambda d: d.checkpoint(eager=True))
+    plan = plan_ingest(lines, max_errors,
+                       stage=table_stage(os.path.join(target, "_staged", str(batch_id))))
     report = plan.report.select(*REPORT_COLUMNS, "column_names")
     _overwrite_partitions(report, os.path.join(target, "report"), "folder")
     _overwrite_partitions(plan.landed, os.path.join(target, "landing"), "folder")
@@ -66,7 +66,6 @@ def start_inbox_stream(lines_stream: DataFrame, target: str, checkpoint: str,
                        max_errors: int = MAX_ERRORS,
                        available_now: bool = True) -> StreamingQuery:
     """Start landing a stream of lines under ``target``."""
-    ensure_checkpoint_dir(lines_stream.sparkSession)
     writer = (lines_stream.writeStream
               .foreachBatch(lambda df, bid: process_batch(df, bid, target, max_errors))
               .option("checkpointLocation", checkpoint))

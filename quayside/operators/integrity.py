@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.util import count_where, per_column_rows, union_all
+from quayside.operators.util import count_where, join_by_size, per_column_rows, union_all
 from quayside.spec import ForeignKey, TableSpec
 
 
@@ -187,16 +187,17 @@ def missing_reference_flags(child: DataFrame, fks: tuple[ForeignKey, ...],
     """Flag each child row per foreign key: non-null value without a parent.
 
     Only the orphan values (usually few) are joined back to the child, so
-    the large child table is never joined to a whole parent table.  Adaptive
-    execution broadcasts the orphan set when its measured size is small and
-    keeps a skew-split shuffle join otherwise.
+    the large child table is never joined to a whole parent table.  Each
+    orphan set is measured first and broadcast when within the row bound of
+    :func:`join_by_size`, so the child is not shuffled; a large orphan set
+    falls back to a shuffle join.
     """
     out = child
     for fk in fks:
         orphans = (foreign_key_orphans(child, fk.column, tables[fk.parent], fk.parent_column)
                    .select(F.col("child_key").alias(f"_o_{fk.column}"))
                    .withColumn(f"_m_{fk.column}", F.lit(True)))
-        out = out.join(orphans, out[fk.column] == orphans[f"_o_{fk.column}"], "left")
+        out = join_by_size(out, orphans, out[fk.column] == orphans[f"_o_{fk.column}"], "left")
         out = out.withColumn(flag_names[fk.name],
                              F.coalesce(F.col(f"_m_{fk.column}"), F.lit(False))
                              ).drop(f"_o_{fk.column}", f"_m_{fk.column}")

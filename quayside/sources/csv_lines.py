@@ -210,24 +210,49 @@ def with_fields(data: DataFrame) -> DataFrame:
             .withColumn("well_formed", F.col("n_fields") == F.col("n_expected")))
 
 
+def parse_all(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Header and data records of every ``.csv`` file in one frame.
+
+    Columns: file_path, line_no, record_no (1 = header), n_lines, text,
+    fields (for the header: its raw names), column_names, n_expected,
+    n_fields, well_formed.  The header of each file is parsed from its first
+    record (a handful of lines) and attached per (file, chunk): the one row
+    per chunk is moved to the lines, which stay where the record split left
+    them, so no file - however large - is ever gathered into one task.  Both
+    kinds of record come from one shuffle of the lines, so the frame can be
+    materialised in a single job.
+    """
+    marked, chunks = mark_lines(csv_lines_only(lines), chunk_lines)
+    header_records = assemble_records(marked.where(F.col("_rec_no") == 1))
+    headers = file_headers(header_records)
+    per_chunk = chunks.join(headers.select("file_path", "column_names", "n_expected"),
+                            "file_path")
+    body = marked.where(F.col("_rec_no") > 1).join(per_chunk, ["file_path", "_chunk"])
+    data = with_fields(assemble_records(body, keep=("column_names", "n_expected")))
+    head = (header_records.select("file_path", "line_no", "record_no", "n_lines", "text")
+            .join(headers, "file_path")
+            .select("file_path", "line_no", "record_no", "n_lines", "text",
+                    "column_names", "n_expected", F.col("raw_names").alias("fields"),
+                    F.col("n_expected").alias("n_fields"), F.lit(None).cast("boolean")
+                    .alias("well_formed")))
+    return data.unionByName(head)
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(headers, data records) from :func:`parse_all`'s frame."""
+    headers = parsed.where(F.col("record_no") == 1).select(
+        "file_path", F.col("fields").alias("raw_names"), "column_names", "n_expected")
+    return headers, parsed.where(F.col("record_no") > 1)
+
+
 def parse_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
                 ) -> tuple[DataFrame, DataFrame]:
     """(headers, data records) of every ``.csv`` file among ``lines``.
 
     Data records: file_path, line_no, record_no, n_lines, text, column_names,
-    n_expected, fields, n_fields, well_formed.  The header of each file is
-    parsed from its first record (a handful of lines) and attached per
-    (file, chunk): the one row per chunk is moved to the lines, which stay
-    where the record split left them, so no file - however large - is ever
-    gathered into one task.
+    n_expected, fields, n_fields, well_formed (see :func:`parse_all`).
     """
-    marked, chunks = mark_lines(csv_lines_only(lines), chunk_lines)
-    headers = file_headers(assemble_records(marked.where(F.col("_rec_no") == 1)))
-    per_chunk = chunks.join(headers.select("file_path", "column_names", "n_expected"),
-                            "file_path")
-    body = marked.where(F.col("_rec_no") > 1).join(per_chunk, ["file_path", "_chunk"])
-    data = assemble_records(body, keep=("column_names", "n_expected"))
-    return headers, with_fields(data)
+    return split_parsed(parse_all(lines, chunk_lines))
 
 
 def long_values(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

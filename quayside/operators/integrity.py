@@ -158,14 +158,20 @@ def flag_matches(child: DataFrame, column: str, parent: DataFrame, parent_column
     """Add a boolean ``flag``: does the child's value appear among the parent's?
 
     Membership semantics: equal text matches, and a null child value matches
-    when the parent holds a null.  The parent is reduced to its distinct keys
-    (null included) first, so a repeated parent key never multiplies a row.
+    when the parent holds a null.  Non-null values are matched by a join to
+    the distinct parent keys (a repeated parent key never multiplies a row);
+    null child values never enter that join - they would all hash to one
+    partition - and take the parent's "has a null key" flag instead, read
+    from a one-row aggregate.
     """
-    keys = (parent.select(F.col(parent_column).alias("_pk")).distinct()
-            .withColumn("_hit", F.lit(True)))
-    joined = child.join(keys, child[column].eqNullSafe(keys["_pk"]), "left")
-    return joined.select(*[child[c] for c in child.columns],
-                         F.coalesce(F.col("_hit"), F.lit(False)).alias(flag))
+    keys = parent_keys(parent, parent_column).withColumn("_hit", F.lit(True))
+    has_null = parent.where(F.col(parent_column).isNull()).limit(1).count() > 0
+    present = child.where(F.col(column).isNotNull())
+    joined = present.join(keys, present[column] == keys["_pk"], "left").select(
+        *[present[c] for c in child.columns],
+        F.coalesce(F.col("_hit"), F.lit(False)).alias(flag))
+    nulls = child.where(F.col(column).isNull()).withColumn(flag, F.lit(has_null))
+    return joined.unionByName(nulls)
 
 
 def keep_matched(child: DataFrame, column: str, parent: DataFrame,

@@ -174,6 +174,21 @@ def flag_matches(child: DataFrame, column: str, parent: DataFrame, parent_column
     return joined.unionByName(nulls)
 
 
+def orphan_rows(child: DataFrame, column: str, parent: DataFrame,
+                parent_column: str) -> DataFrame:
+    """Whole child rows whose value is not among the parent's (membership
+    semantics of :func:`flag_matches`); with the matched rows they partition
+    the child exactly."""
+    flagged = flag_matches(child, column, parent, parent_column, "_matched")
+    return flagged.where(~F.col("_matched")).drop("_matched")
+
+
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame,
+                parent_column: str) -> DataFrame:
+    """The unmatched child values, one per orphan row (duplicates kept)."""
+    return orphan_rows(child, column, parent, parent_column).select(column)
+
+
 def keep_matched(child: DataFrame, column: str, parent: DataFrame,
                  parent_column: str) -> DataFrame:
     """Child rows whose non-null value equals some parent key (semi-join)."""

@@ -101,6 +101,20 @@ def for_tables(fn, tables: dict[str, DataFrame], **kwargs) -> DataFrame:
     return union_all([fn(df, name, **kwargs) for name, df in tables.items()])
 
 
+def reconcile_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Row counts of the same tables at two points: table_name, n_before,
+    n_after, ok.  A table missing on one side counts 0 there."""
+    zero = F.lit(0).cast("bigint")
+    parts = [row_count(df, n).select("table_name", F.col("n_rows").alias("n_before"),
+                                     zero.alias("n_after")) for n, df in before.items()]
+    parts += [row_count(df, n).select("table_name", zero.alias("n_before"),
+                                      F.col("n_rows").alias("n_after")) for n, df in after.items()]
+    return (union_all(parts).groupBy("table_name")
+            .agg(F.sum("n_before").cast("bigint").alias("n_before"),
+                 F.sum("n_after").cast("bigint").alias("n_after"))
+            .withColumn("ok", F.col("n_before") == F.col("n_after")))
+
+
 def drop_all_null_columns(df: DataFrame) -> DataFrame:
     """``df`` without the columns that are null in every row.
 

@@ -89,21 +89,12 @@ def clean_export_folder(spark: SparkSession, folder: str, out: str | None = None
 
 def roundtrip_counts(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Export each table as CSV, read it back and compare row counts."""
-    parts = []
+    back = {}
     for name, df in tables.items():
         path = os.path.join(out, name)
         export_csv(df, path)
-        back = read_csv_folder(spark, path, df.schema)
-        before = df.agg(F.count(F.lit(1)).alias("n_before"))
-        after = back.agg(F.count(F.lit(1)).alias("n_after"))
-        parts.append(before.select(F.lit(name).alias("table_name"), "n_before",
-                                   F.lit(0).cast("bigint").alias("n_after")))
-        parts.append(after.select(F.lit(name).alias("table_name"),
-                                  F.lit(0).cast("bigint").alias("n_before"), "n_after"))
-    return (union_all(parts).groupBy("table_name")
-            .agg(F.sum("n_before").cast("bigint").alias("n_before"),
-                 F.sum("n_after").cast("bigint").alias("n_after"))
-            .withColumn("ok", F.col("n_before") == F.col("n_after")))
+        back[name] = read_csv_folder(spark, path, df.schema)
+    return pf.reconcile_counts(tables, back)
 
 
 def export_roundtrip_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -198,8 +198,16 @@ def file_headers(records: DataFrame) -> DataFrame:
 
 
 def parse_headers(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Headers of every ``.csv`` file among ``lines`` (see :func:`file_headers`)."""
-    marked, _ = mark_lines(csv_lines_only(lines), chunk_lines)
+    """Headers of every ``.csv`` file among ``lines`` (see :func:`file_headers`).
+
+    A header starts at line 1, so only each file's first chunk is read: the
+    ``line_no`` filter reaches the Parquet scan and row groups further into
+    large files are skipped.  The first chunk has no carry, so its records
+    are exactly those of the full split; only a header spanning more than
+    ``chunk_lines`` physical lines would be cut at the chunk's end.
+    """
+    first = csv_lines_only(lines).where(F.col("line_no") <= chunk_lines)
+    marked, _ = mark_lines(first, chunk_lines)
     return file_headers(assemble_records(marked.where(F.col("_rec_no") == 1)))
 
 

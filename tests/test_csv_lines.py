@@ -135,3 +135,11 @@ def test_type_inference(spark):
            for r in ib.inferred_types(headers, data).collect()}
     assert got == {"a": ("bigint", 1), "b": ("double", 0), "c": ("boolean", 0),
                    "d": ("string", 1), "e": ("double", 3), "f": ("double", 1)}
+
+
+def test_header_only_path_matches_full_parse(spark):
+    lines = lines_df(spark)
+    full, _ = cl.parse_lines(lines, chunk_lines=2)
+    quick = cl.parse_headers(lines, chunk_lines=2)
+    cols = ["file_path", "raw_names", "column_names", "n_expected"]
+    assert sorted(full.select(*cols).collect()) == sorted(quick.select(*cols).collect())

@@ -55,6 +55,25 @@ def approx_key_uniqueness(df: DataFrame, table_name: str, key: str,
                            F.lit(key).alias("key_column"), "n_rows", "approx_unique")
 
 
+def approx_key_uniqueness_all(keys: dict[str, tuple[DataFrame, str]],
+                              rsd: float = 0.01) -> DataFrame:
+    """:func:`approx_key_uniqueness` for several tables in one aggregate;
+    ``keys`` maps a table name to (table, key column)."""
+    long = union_all([df.select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
+                                F.col(key).cast("string").alias("_k"))
+                      for name, (df, key) in keys.items()])
+    stats = long.groupBy("table_name", "key_column").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.approx_count_distinct("_k", rsd).cast("double").alias("approx_unique"))
+    spark = next(iter(keys.values()))[0].sparkSession
+    names = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"))
+        for name, (_, key) in keys.items()])))
+    return names.join(stats, ["table_name", "key_column"], "left").select(
+        "table_name", "key_column", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("approx_unique", F.lit(0.0)).alias("approx_unique"))
+
+
 def duplicate_key_groups(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Repeated non-null keys split into exact repeats and conflicting versions.
 

@@ -70,32 +70,45 @@ def all_null_columns(df: DataFrame, table_name: str) -> DataFrame:
             .select("table_name", "column_name"))
 
 
-def approx_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Exact row and null counts with a HyperLogLog++ distinct estimate.
-
-    The table is unpivoted to (column, value) inside each task and
-    aggregated per column, so every column keeps one sketch and only
-    partial sketches are shuffled.  With ``rsd=0.01`` the estimate's relative
-    standard deviation is 1%, so a 5% tolerance is five deviations; small
-    columns are counted nearly exactly.
-    """
-    long = df.select(F.inline(F.array(*[
+def long_values(df: DataFrame, table_name: str) -> DataFrame:
+    """The table unpivoted inside each task: table_name, column_name, value."""
+    return df.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in df.columns])))
-    stats = long.groupBy("column_name").agg(
+
+
+def approx_profiles(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+    """Exact row and null counts with a HyperLogLog++ distinct estimate for
+    every column of every table.
+
+    All tables are unpivoted (inside each task) into one stream of
+    (table, column, value) and aggregated per column, so each column keeps
+    one sketch, only partial sketches are shuffled, and one aggregate serves
+    every table.  With ``rsd=0.01`` the estimate's relative standard
+    deviation is 1%, so a 5% tolerance is five deviations; small columns are
+    counted nearly exactly.  Every column gets a row, also for empty tables.
+    """
+    long = union_all([long_values(df, name) for name, df in tables.items()])
+    stats = long.groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         count_where(F.col("value").isNull()).alias("n_null"),
         F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
-    # Every column gets a row, also when the table is empty.
-    names = df.sparkSession.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name")) for c in df.columns])))
-    return names.join(stats, "column_name", "left").select(
-        F.lit(table_name).alias("table_name"), "column_name",
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"))
+        for t, df in tables.items() for c in df.columns])))
+    return names.join(stats, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name",
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
         F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))
 
 
+def approx_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+    """:func:`approx_profiles` for one table."""
+    return approx_profiles({table_name: df}, rsd)
+
+
 def for_tables(fn, tables: dict[str, DataFrame], **kwargs) -> DataFrame:
     """Apply a per-table profile to every table and union the results."""
     return union_all([fn(df, name, **kwargs) for name, df in tables.items()])

@@ -63,7 +63,7 @@ def all_null_columns(spark: SparkSession, folder: str, out: str | None = None) -
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Exact row and null counts with estimated distinct values per column."""
-    return pf.for_tables(pf.approx_profile, _landing(spark, folder))
+    return pf.approx_profiles(_landing(spark, folder))
 
 
 # ------------------------------------------------------------- keys
@@ -79,8 +79,13 @@ def key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct primary key values with exact row counts."""
-    return _per_key(spark, folder, ig.approx_key_uniqueness)
+    """Estimated distinct primary key values with exact row counts.
+
+    The six key columns are read as one union and sketched by a single
+    grouped aggregate (one HyperLogLog++ sketch per table)."""
+    tables = _landing(spark, folder)
+    return ig.approx_key_uniqueness_all(
+        {s.name: (tables[s.name], s.key) for s in LIBRARY_TABLES})
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:

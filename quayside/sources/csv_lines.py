@@ -176,7 +176,8 @@ def record_fields(text: Column) -> Column:
 
     Records without a quote character are split on commas directly; only
     records holding quotes go through the field pattern.  An empty record
-    has no fields.
+    (an empty line) has no fields, as in Python's csv module, so in a
+    one-column file it is malformed rather than a single null.
     """
     plain = F.transform(F.split(text, ",", -1), lambda f: F.when(f != F.lit(""), f))
     return (F.when(text == F.lit(""), F.array().cast("array<string>"))

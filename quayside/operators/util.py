@@ -32,6 +32,9 @@ def count_where(cond: Column) -> Column:
 # Largest side (rows) that join_by_size broadcasts; beyond it the join shuffles.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Small sides cached by join_by_size, released by release_join_caches().
+_CACHED: list[DataFrame] = []
+
 
 def join_by_size(big: DataFrame, small: DataFrame, on, how: str = "inner",
                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -44,6 +47,17 @@ def join_by_size(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """
     cached = small.cache()
     if cached.count() <= max_rows:
+        _CACHED.append(cached)
         return big.join(F.broadcast(cached), on, how)
     cached.unpersist()
     return big.join(small, on, how)
+
+
+def release_join_caches() -> None:
+    """Unpersist the small sides cached by :func:`join_by_size`.
+
+    Jobs that write their results call this when done; a DataFrame planned
+    earlier stays correct afterwards and would just recompute its small side.
+    """
+    while _CACHED:
+        _CACHED.pop().unpersist()

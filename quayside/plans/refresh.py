@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import integrity as ig
-from quayside.operators.util import count_where, union_all
+from quayside.operators.util import count_where, release_join_caches, union_all
 from quayside.plans import publish as pb
 from quayside.plans.loads import load_all
 from quayside.session import work_folder
@@ -87,8 +87,9 @@ def refresh_to(spark: SparkSession, landing: dict[str, DataFrame], target: str,
     run = pb.run_folder(target, run_id)
     write_run(load_all(landing, specs), run, specs)
     checks = validate_run(spark, landing, run, specs)
-    checks.write.mode("overwrite").parquet(os.path.join(run, "_checks"))
-    checks = spark.read.parquet(os.path.join(run, "_checks"))
+    checks.write.mode("overwrite").parquet(os.path.join(run, "_validation"))
+    release_join_caches()
+    checks = spark.read.parquet(os.path.join(run, "_validation"))
     bad = checks.agg(F.sum(F.col("n_pk_violations") + F.col("n_fk_violations")
                            + F.col("n_length_violations")).alias("bad")).first()["bad"]
     ok = bad == 0

@@ -105,3 +105,16 @@ def test_returns_stream_equals_batch(spark, scratch):
     got = spark.read.parquet(sink)
     assert rows_of(got) == expected
     assert sorted(r.return_id for r in got.collect()) == ["R1", "R4", "R4"]
+
+
+def test_rerun_removes_stale_landing_partitions(spark, scratch):
+    lines = lines_df(spark)
+    run = pb.run_folder(scratch, pb.input_fingerprint([lines]))
+    # A stopped attempt left a partition that the complete run does not write.
+    stale = spark.createDataFrame(
+        [("inbox/b1", "books.csv", "books", 2, 1, "isbn", "1")],
+        "folder string, file_name string, table_name string, line_no long, position int, "
+        "column_name string, value string")
+    stale.write.partitionBy("table_name", "folder").parquet(os.path.join(run, "landing"))
+    ingest_folder_to(spark, lines, scratch)
+    assert read_landed_records(spark, scratch).where("table_name = 'books'").count() == 0

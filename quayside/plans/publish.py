@@ -59,9 +59,12 @@ def published_run(spark: SparkSession, target: str) -> str | None:
     return row["run_id"] if row else None
 
 
-def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """Read output ``name`` of the latest published run."""
+def read_published(spark: SparkSession, target: str, name: str,
+                   schema: str | None = None) -> DataFrame:
+    """Read output ``name`` of the latest published run (with ``schema`` when
+    given, so partition values are never re-typed by inference)."""
     run_id = published_run(spark, target)
     if run_id is None:
         raise FileNotFoundError(f"nothing published under {target}")
-    return spark.read.parquet(os.path.join(run_folder(target, run_id), name))
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(os.path.join(run_folder(target, run_id), name))

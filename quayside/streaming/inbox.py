@@ -30,7 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.util import release_join_caches
 from quayside.plans.inbox_reports import MAX_ERRORS
-from quayside.plans.ingest import REPORT_COLUMNS, plan_ingest, table_stage
+from quayside.plans.ingest import (LANDED_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, plan_ingest,
+                                   table_stage)
+
+STORE_SCHEMA = "file_path string, line_no long, line string, folder string, batch_id long"
 
 
 def folder_of(path: str = "file_path"):
@@ -51,10 +54,9 @@ def process_batch(batch: DataFrame, batch_id: int, target: str,
     stored = (batch.select("file_path", "line_no", "line", folder_of().alias("folder"))
               .withColumn("batch_id", F.lit(batch_id).cast("long")))
     _overwrite_partitions(stored, store, "folder", "batch_id")
-    touched = (spark.read.parquet(store).where(F.col("batch_id") == batch_id)
-               .select("folder").distinct())
-    lines = spark.read.parquet(store).join(touched, "folder", "left_semi") \
-        .select("file_path", "line_no", "line")
+    stored_lines = spark.read.schema(STORE_SCHEMA).parquet(store)
+    touched = stored_lines.where(F.col("batch_id") == batch_id).select("folder").distinct()
+    lines = stored_lines.join(touched, "folder", "left_semi").select("file_path", "line_no", "line")
     plan = plan_ingest(lines, max_errors,
                        stage=table_stage(os.path.join(target, "_staged", str(batch_id))))
     report = plan.report.select(*REPORT_COLUMNS, "column_names")
@@ -78,7 +80,8 @@ def start_inbox_stream(lines_stream: DataFrame, target: str, checkpoint: str,
 def stream_report(spark: SparkSession, target: str) -> DataFrame:
     """Current per-file outcome of the inbox stream."""
     try:
-        return spark.read.parquet(os.path.join(target, "report")).select(*REPORT_COLUMNS)
+        return (spark.read.schema(REPORT_SCHEMA).parquet(os.path.join(target, "report"))
+                .select(*REPORT_COLUMNS))
     except AnalysisException:
         return spark.createDataFrame(
             [], "folder string, file_name string, table_name string, status string, "
@@ -87,7 +90,8 @@ def stream_report(spark: SparkSession, target: str) -> DataFrame:
 
 def visible_landing(spark: SparkSession, target: str) -> DataFrame:
     """Landed records of files whose current status is ``loaded``."""
-    report = spark.read.parquet(os.path.join(target, "report")).where("status = 'loaded'")
-    landing = spark.read.parquet(os.path.join(target, "landing"))
+    report = (spark.read.schema(REPORT_SCHEMA).parquet(os.path.join(target, "report"))
+              .where("status = 'loaded'"))
+    landing = spark.read.schema(LANDED_SCHEMA).parquet(os.path.join(target, "landing"))
     return landing.join(report.select("folder", "file_name"), ["folder", "file_name"],
                         "left_semi")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import time
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,18 +28,31 @@ def publish_log_path(target: str) -> str:
     return os.path.join(target, "_publish_log")
 
 
+def _as_glob(uri: str) -> str:
+    """A listed file URI as a load path: percent-decoding undone and glob
+    characters escaped, so the path names exactly that file."""
+    path = unquote(uri)
+    return "".join("\\" + ch if ch in "[]{}*?\\" else ch for ch in path)
+
+
 def input_fingerprint(frames: list[DataFrame]) -> str:
-    """A run id derived from the files the inputs read.
+    """A run id derived from the files the inputs read: their paths, sizes
+    and modification times.
 
-    Files of a Parquet table are immutable and replaced under new names when
-    the table is rewritten, so the sorted file list identifies the input
-    without scanning it; the same input always maps to the same run folder.
+    The file metadata is hashed on the executors (file contents are never
+    read) and one aggregate row reaches the driver, so the same input always
+    maps to the same run folder and any rewritten file changes the id.
     """
     h = hashlib.sha256()
     for df in frames:
-        for path in sorted(df.inputFiles()):
-            h.update(path.encode("utf-8"))
-            h.update(b"\n")
+        files = sorted(df.inputFiles())
+        h.update(str(len(files)).encode("utf-8"))
+        if files:
+            meta = (df.sparkSession.read.format("binaryFile").load([_as_glob(f) for f in files])
+                    .select(F.xxhash64("path", "length", "modificationTime").alias("_h")))
+            row = meta.agg(F.sum(F.col("_h").cast("decimal(38,0)")).alias("s"),
+                           F.count(F.lit(1)).alias("n")).first()
+            h.update(f"{row['s']}:{row['n']}".encode("utf-8"))
         h.update(b"--\n")
     return h.hexdigest()[:20]
 

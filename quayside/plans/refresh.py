@@ -85,6 +85,15 @@ def refresh_to(spark: SparkSession, landing: dict[str, DataFrame], target: str,
     """Rebuild, validate and (if clean) publish the typed tables under ``target``."""
     run_id = run_id or pb.input_fingerprint([landing[s.name] for s in specs])
     run = pb.run_folder(target, run_id)
+    order = {s.name: i for i, s in enumerate(specs)}
+    order_col = F.element_at(F.create_map(*[x for k, v in order.items()
+                                            for x in (F.lit(k), F.lit(v))]), F.col("table_name"))
+    if pb.published_run(spark, target) == run_id:
+        # This input is already published: rebuilding would only rewrite the
+        # tables readers are using.  Report the published run as it stands.
+        checks = spark.read.parquet(os.path.join(run, "_validation"))
+        return (checks.withColumn("published", F.lit(True)).orderBy(order_col)
+                .select(*REPORT_COLUMNS))
     write_run(load_all(landing, specs), run, specs)
     checks = validate_run(spark, landing, run, specs)
     checks.write.mode("overwrite").parquet(os.path.join(run, "_validation"))
@@ -95,9 +104,6 @@ def refresh_to(spark: SparkSession, landing: dict[str, DataFrame], target: str,
     ok = bad == 0
     if ok:
         pb.publish(spark, target, run_id)
-    order = {s.name: i for i, s in enumerate(specs)}
-    order_col = F.element_at(F.create_map(*[x for k, v in order.items()
-                                            for x in (F.lit(k), F.lit(v))]), F.col("table_name"))
     return (checks.withColumn("published", F.lit(ok)).orderBy(order_col)
             .select(*REPORT_COLUMNS))
 

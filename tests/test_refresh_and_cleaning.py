@@ -109,3 +109,24 @@ def test_csv_round_trip_is_exact(spark, scratch):
     back = read_csv_folder(spark, os.path.join(scratch, "t"), df.schema)
     assert rows_of(back) == rows_of(df)
     assert back.where(F.col("c2") == "").count() == 3
+
+
+def test_rerun_on_published_input_touches_nothing(spark, scratch):
+    landing = tables(spark, os.path.join(scratch, "in"))
+    target = os.path.join(scratch, "typed")
+    first = rows_of(refresh_to(spark, landing, target))
+    run = pb.run_folder(target, pb.published_run(spark, target))
+
+    def files():
+        out = {}
+        for root, _, names in os.walk(run):
+            for n in names:
+                full = os.path.join(root, n)
+                out[full] = os.stat(full).st_mtime_ns
+        return out
+
+    before = files()
+    again = rows_of(refresh_to(spark, landing, target))
+    assert again == first
+    assert files() == before
+    assert spark.read.parquet(pb.publish_log_path(target)).count() == 1

@@ -9,6 +9,8 @@ is landed.  Every ``(spark, folder)`` job reads ``folder/raw_lines.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from quayside.functions.casts import trim_spaces
 from quayside.functions.names import sanitize_name
 from quayside.operators.profile import recommended_width
 from quayside.operators.util import join_by_size
+from quayside.session import work_folder
 from quayside.sources import csv_lines as cl
 from quayside.sources.tables import read_table
 
@@ -211,10 +214,17 @@ def read_inferred(headers: DataFrame, data: DataFrame,
         .alias("value_string"))
 
 
-def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Every CSV file read with NULL and empty as missing and each column
-    cast to its inferred type (long form)."""
-    headers, data = cl.parse_lines(read_lines(spark, folder))
+    cast to its inferred type (long form).
+
+    Types need a full pass before any value is cast, so the parsed records
+    are written once to ``work`` (by default a new folder under the shared
+    checkpoint root) and both passes read that table.
+    """
+    path = os.path.join(work or work_folder(spark, "read_csv_inferred"), "_records")
+    cl.parse_all(read_lines(spark, folder)).write.mode("overwrite").parquet(path)
+    headers, data = cl.split_parsed(spark.read.parquet(path))
     return read_inferred(headers, data)
 
 

@@ -143,3 +143,20 @@ def test_header_only_path_matches_full_parse(spark):
     quick = cl.parse_headers(lines, chunk_lines=2)
     cols = ["file_path", "raw_names", "column_names", "n_expected"]
     assert sorted(full.select(*cols).collect()) == sorted(quick.select(*cols).collect())
+
+
+def test_typed_read_and_text_override(spark):
+    # Made-up phone numbers and prices for the test.
+    files = {"inbox/t/branch.csv": ["branch_id,contact_no,price,open",
+                                    "B1,+441234567890,7.00,true",
+                                    "B2,+15550001111,NULL,False"]}
+    headers, data = cl.parse_lines(lines_df(spark, files))
+    got = {(r.line_no, r.column_name): r for r in ib.read_inferred(headers, data).collect()}
+    assert got[(2, "contact_no")].value_bigint == 441234567890
+    assert got[(2, "price")].value_double == 7.0
+    assert got[(3, "price")].value_double is None
+    assert got[(3, "open")].value_boolean is False
+    kept = {(r.line_no, r.column_name): r for r in
+            ib.read_inferred(headers, data, {"contact_no": "string"}).collect()}
+    assert kept[(2, "contact_no")].value_string == "+441234567890"
+    assert kept[(2, "contact_no")].inferred_type == "string"

@@ -20,6 +20,7 @@ from quayside.llm import (
     quality_rules,
     sentencepiece_spans,
     sharding,
+    similarity_join,
     token_counts,
 )
 
@@ -64,6 +65,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the component of documents that share 90 % of their three-word runs with one another."""
+    return similarity_join.near_duplicates(_documents(spark, folder), words=3, percent=90)
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice found in a document."""
     return license_scan.scan(_documents(spark, folder))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import (
     decontamination,
+    hidden_markov,
     language_id,
     license_scan,
     quality_classifier,
@@ -65,6 +66,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a hidden Markov model of nine tenths of them."""
+    return hidden_markov.train_and_score(_documents(spark, folder), _remainder(10) != 0).select(
+        "doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the component of documents that share 90 % of their three-word runs with one another."""
     return similarity_join.near_duplicates(_documents(spark, folder), words=3, percent=90)

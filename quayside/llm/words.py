@@ -105,6 +105,48 @@ def word_hashes(texts: pa.Array, within: np.ndarray = _IS_WORD) -> tuple[np.ndar
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts_at), offsets)
 
 
+def word_endings(texts: pa.Array, first: np.ndarray) -> np.ndarray:
+    """The last two bytes of each word, in lower case, as one number; ``first`` is from ``word_hashes``."""
+    raw, offsets = text_bytes(texts)
+    lower = np.concatenate([[32], _LOWER[raw]]).astype(np.uint16)  # a space stands before all texts
+    out, done = np.zeros(first[-1], np.uint16), 0
+    for at in range(0, len(raw), PIECE_BYTES):
+        end = min(at + PIECE_BYTES, len(raw))
+        inside = _IS_WORD[raw[at : min(end + 1, len(raw))]]
+        last = inside[: end - at].copy()
+        last[: len(inside) - 1] &= ~inside[1:]
+        lo, hi = np.searchsorted(offsets, at, side="right"), np.searchsorted(offsets, end, side="right")
+        cuts = offsets[lo:hi] - 1 - at  # the last bytes of texts
+        last[cuts] |= inside[cuts]
+        found = np.flatnonzero(last) + at
+        out[done : done + len(found)] = lower[found + 1] << np.uint16(8) | lower[found]
+        done += len(found)
+    return out
+
+
+class KeyTable:
+    """Finds 64-bit keys in a fixed sorted array."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.bits = max(8, int(len(keys)).bit_length() + 2)
+        self.guess = np.zeros(1 << self.bits, np.int32)
+        self.guess[self._slot(keys)] = np.arange(len(keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return keys >> np.uint64(64 - self.bits)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1, np.int64)
+        at = self.guess[self._slot(keys)].astype(np.int64)
+        wrong = np.flatnonzero(self.keys[at] != keys)
+        place = np.minimum(np.searchsorted(self.keys, keys[wrong]), len(self.keys) - 1)
+        at[wrong] = np.where(self.keys[place] == keys[wrong], place, -1)
+        return at
+
+
 def word_hash(word: str) -> int:
     """The hash that ``word_hashes`` gives this single word."""
     return int(word_hashes(pa.array([word]))[0][0])

@@ -17,7 +17,7 @@ from quayside.spec import MONEY_PRECISION, MONEY_SCALE
 # Plain decimal text: optional sign, digits with an optional point and
 # fraction, or a point and fraction.  Commas, currency signs, exponents,
 # NaN and embedded tabs do not match.
-MONEY_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+MONEY_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Accepted date layouts: (guard pattern, Spark datetime pattern).  The guard
 # pins the digit counts; the pattern then rejects impossible calendar dates.

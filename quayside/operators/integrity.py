@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.util import count_where, join_by_size, per_column_rows, union_all
+from quayside.operators.util import count_where, per_column_rows, union_all
 from quayside.spec import ForeignKey, TableSpec
 
 
@@ -177,20 +177,14 @@ def flag_matches(child: DataFrame, column: str, parent: DataFrame, parent_column
     """Add a boolean ``flag``: does the child's value appear among the parent's?
 
     Membership semantics: equal text matches, and a null child value matches
-    when the parent holds a null.  Non-null values are matched by a join to
-    the distinct parent keys (a repeated parent key never multiplies a row);
-    null child values never enter that join - they would all hash to one
-    partition - and take the parent's "has a null key" flag instead, read
-    from a one-row aggregate.
+    when the parent holds a null.  The child meets the plain parent in a semi
+    join and an anti join: neither multiplies rows, and Spark can split the
+    partition of a key that holds most of the child.
     """
-    keys = parent_keys(parent, parent_column).withColumn("_hit", F.lit(True))
-    has_null = parent.where(F.col(parent_column).isNull()).limit(1).count() > 0
-    present = child.where(F.col(column).isNotNull())
-    joined = present.join(keys, present[column] == keys["_pk"], "left").select(
-        *[present[c] for c in child.columns],
-        F.coalesce(F.col("_hit"), F.lit(False)).alias(flag))
-    nulls = child.where(F.col(column).isNull()).withColumn(flag, F.lit(has_null))
-    return joined.unionByName(nulls)
+    keys = parent.select(F.col(parent_column).alias("_pk"))
+    same = child[column].eqNullSafe(keys["_pk"])
+    return (child.join(keys, same, "left_semi").withColumn(flag, F.lit(True))
+            .unionByName(child.join(keys, same, "left_anti").withColumn(flag, F.lit(False))))
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame,
@@ -211,7 +205,7 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame,
 def keep_matched(child: DataFrame, column: str, parent: DataFrame,
                  parent_column: str) -> DataFrame:
     """Child rows whose non-null value equals some parent key (semi-join)."""
-    keys = parent_keys(parent, parent_column)
+    keys = parent.select(F.col(parent_column).alias("_pk"))
     return child.join(keys, child[column] == keys["_pk"], "left_semi")
 
 
@@ -227,17 +221,15 @@ def missing_reference_flags(child: DataFrame, fks: tuple[ForeignKey, ...],
     """Flag each child row per foreign key: non-null value without a parent.
 
     Only the orphan values (usually few) are joined back to the child, so
-    the large child table is never joined to a whole parent table.  Each
-    orphan set is measured first and broadcast when within the row bound of
-    :func:`join_by_size`, so the child is not shuffled; a large orphan set
-    falls back to a shuffle join.
+    the large child table is never joined to a whole parent table.  Spark
+    broadcasts an orphan set that turns out small.
     """
     out = child
     for fk in fks:
         orphans = (foreign_key_orphans(child, fk.column, tables[fk.parent], fk.parent_column)
                    .select(F.col("child_key").alias(f"_o_{fk.column}"))
                    .withColumn(f"_m_{fk.column}", F.lit(True)))
-        out = join_by_size(out, orphans, out[fk.column] == orphans[f"_o_{fk.column}"], "left")
+        out = out.join(orphans, out[fk.column] == orphans[f"_o_{fk.column}"], "left")
         out = out.withColumn(flag_names[fk.name],
                              F.coalesce(F.col(f"_m_{fk.column}"), F.lit(False))
                              ).drop(f"_o_{fk.column}", f"_m_{fk.column}")

@@ -27,37 +27,3 @@ def per_column_rows(df: DataFrame, rows: list[Column]) -> DataFrame:
 def count_where(cond: Column) -> Column:
     """Number of rows where ``cond`` is true (null counts as false)."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
-
-
-# Largest side (rows) that join_by_size broadcasts; beyond it the join shuffles.
-MAX_BROADCAST_ROWS = 2_000_000
-
-# Small sides cached by join_by_size, released by release_join_caches().
-_CACHED: list[DataFrame] = []
-
-
-def join_by_size(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when its
-    measured row count is at most ``max_rows``.
-
-    The small side is cached and counted first (a cheap job over a small
-    result); within the bound it is broadcast so ``big`` is never shuffled,
-    beyond it the join falls back to a shuffle join with skew splitting.
-    """
-    cached = small.cache()
-    if cached.count() <= max_rows:
-        _CACHED.append(cached)
-        return big.join(F.broadcast(cached), on, how)
-    cached.unpersist()
-    return big.join(small, on, how)
-
-
-def release_join_caches() -> None:
-    """Unpersist the small sides cached by :func:`join_by_size`.
-
-    Jobs that write their results call this when done; a DataFrame planned
-    earlier stays correct afterwards and would just recompute its small side.
-    """
-    while _CACHED:
-        _CACHED.pop().unpersist()

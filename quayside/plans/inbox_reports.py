@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from quayside.functions.casts import trim_spaces
 from quayside.functions.names import sanitize_name
 from quayside.operators.profile import recommended_width
-from quayside.operators.util import join_by_size
 from quayside.session import work_folder
 from quayside.sources import csv_lines as cl
 from quayside.sources.tables import read_table
@@ -143,8 +142,8 @@ def recommend_landing_widths(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- types
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_missing_token(v: Column) -> Column:
@@ -202,7 +201,7 @@ def read_inferred(headers: DataFrame, data: DataFrame,
         types = types.withColumn("inferred_type", F.when(F.col("column_name") == name,
                                                          F.lit(kind))
                                  .otherwise(F.col("inferred_type")))
-    vals = join_by_size(cl.long_values(data), types, ["file_path", "column_name"])
+    vals = cl.long_values(data).join(types, ["file_path", "column_name"])
     t = F.when(~is_missing_token(F.col("value")), trim_spaces(F.col("value")))
     ty = F.col("inferred_type")
     return vals.select(

@@ -3,17 +3,17 @@
 A job writes its complete output to ``<target>/runs/<run_id>/`` and only
 after validating it appends ``run_id`` to ``<target>/_publish_log``.
 Readers resolve the latest published run, so they see either the previous
-complete output or the new complete output, never a half-written one.  A
-run that stops part way leaves an unpublished folder; rerunning with the
-same ``run_id`` overwrites it.
+complete output or the new complete output, never a half-written one.  Each
+call is a new run unless the caller names one: a run that stopped part way
+leaves an unpublished folder, and rerunning with the same ``run_id``
+overwrites it.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 import time
-from urllib.parse import unquote
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,33 +28,9 @@ def publish_log_path(target: str) -> str:
     return os.path.join(target, "_publish_log")
 
 
-def _as_glob(uri: str) -> str:
-    """A listed file URI as a load path: percent-decoding undone and glob
-    characters escaped, so the path names exactly that file."""
-    path = unquote(uri)
-    return "".join("\\" + ch if ch in "[]{}*?\\" else ch for ch in path)
-
-
-def input_fingerprint(frames: list[DataFrame]) -> str:
-    """A run id derived from the files the inputs read: their paths, sizes
-    and modification times.
-
-    The file metadata is hashed on the executors (file contents are never
-    read) and one aggregate row reaches the driver, so the same input always
-    maps to the same run folder and any rewritten file changes the id.
-    """
-    h = hashlib.sha256()
-    for df in frames:
-        files = sorted(df.inputFiles())
-        h.update(str(len(files)).encode("utf-8"))
-        if files:
-            meta = (df.sparkSession.read.format("binaryFile").load([_as_glob(f) for f in files])
-                    .select(F.xxhash64("path", "length", "modificationTime").alias("_h")))
-            row = meta.agg(F.sum(F.col("_h").cast("decimal(38,0)")).alias("s"),
-                           F.count(F.lit(1)).alias("n")).first()
-            h.update(f"{row['s']}:{row['n']}".encode("utf-8"))
-        h.update(b"--\n")
-    return h.hexdigest()[:20]
+def new_run_id() -> str:
+    """An id no other run has; ids sort by the time their runs began."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(spark: SparkSession, target: str, run_id: str) -> None:

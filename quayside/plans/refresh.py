@@ -7,9 +7,8 @@ check passes is the run appended to the publish log; otherwise the
 previously published tables stay in place.  The report states what was
 loaded, what was dropped (orphan returns) and what failed.
 
-A run's folder name derives from its input files, so a rerun after a stop
-overwrites the leftovers of the stopped run, and a rerun on unchanged input
-reproduces the same tables.
+Every refresh reads its input anew into a new run folder.  A caller that names
+the run can repeat it after a stop, which overwrites what the stopped run left.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import integrity as ig
-from quayside.operators.util import count_where, release_join_caches, union_all
+from quayside.operators.util import count_where, union_all
 from quayside.plans import publish as pb
 from quayside.plans.loads import load_all
 from quayside.session import work_folder
@@ -83,21 +82,19 @@ def refresh_to(spark: SparkSession, landing: dict[str, DataFrame], target: str,
                run_id: str | None = None,
                specs: tuple[TableSpec, ...] = LIBRARY_TABLES) -> DataFrame:
     """Rebuild, validate and (if clean) publish the typed tables under ``target``."""
-    run_id = run_id or pb.input_fingerprint([landing[s.name] for s in specs])
+    done = run_id is not None and pb.published_run(spark, target) == run_id
+    run_id = run_id or pb.new_run_id()
     run = pb.run_folder(target, run_id)
     order = {s.name: i for i, s in enumerate(specs)}
     order_col = F.element_at(F.create_map(*[x for k, v in order.items()
                                             for x in (F.lit(k), F.lit(v))]), F.col("table_name"))
-    if pb.published_run(spark, target) == run_id:
-        # This input is already published: rebuilding would only rewrite the
-        # tables readers are using.  Report the published run as it stands.
+    if done:  # the caller resumes a run that was published after all
         checks = spark.read.parquet(os.path.join(run, "_validation"))
         return (checks.withColumn("published", F.lit(True)).orderBy(order_col)
                 .select(*REPORT_COLUMNS))
     write_run(load_all(landing, specs), run, specs)
     checks = validate_run(spark, landing, run, specs)
     checks.write.mode("overwrite").parquet(os.path.join(run, "_validation"))
-    release_join_caches()
     checks = spark.read.parquet(os.path.join(run, "_validation"))
     bad = checks.agg(F.sum(F.col("n_pk_violations") + F.col("n_fk_violations")
                            + F.col("n_length_violations")).alias("bad")).first()["bad"]

@@ -36,13 +36,15 @@ def build_session(master: str | None = None, app_name: str = "quayside",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a laptop or a test), a fresh folder is created
-    and registered, so that ``DataFrame.checkpoint()`` and the work folders
-    below always land in one place that every executor can reach.
+    When a local session has none (a laptop or a test), a fresh folder is
+    created and registered.  A cluster must name one, since its executors cannot
+    see each other's local folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not (sc.master or "local").startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="quayside-ckpt-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")

@@ -111,7 +111,7 @@ def mark_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
 
 
 def _strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def assemble_records(marked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -201,15 +201,19 @@ def file_headers(records: DataFrame) -> DataFrame:
 def parse_headers(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Headers of every ``.csv`` file among ``lines`` (see :func:`file_headers`).
 
-    A header starts at line 1, so only each file's first chunk is read: the
-    ``line_no`` filter reaches the Parquet scan and row groups further into
-    large files are skipped.  The first chunk has no carry, so its records
-    are exactly those of the full split; only a header spanning more than
-    ``chunk_lines`` physical lines would be cut at the chunk's end.
+    A header whose first line closes all its quotes is that line, and the
+    ``line_no`` filter reaches the Parquet scan.  Only files whose first line
+    leaves a quote open go through the full record split.
     """
-    first = csv_lines_only(lines).where(F.col("line_no") <= chunk_lines)
-    marked, _ = mark_lines(first, chunk_lines)
-    return file_headers(assemble_records(marked.where(F.col("_rec_no") == 1)))
+    lines = csv_lines_only(lines)
+    first = lines.where(F.col("line_no") == 1).withColumn(
+        "_open", F.pmod(count_char(F.col("line"), '"'), F.lit(2)) == 1)
+    whole = first.where(~F.col("_open")).select(
+        "file_path", F.lit(1).alias("record_no"), _strip_cr(F.col("line")).alias("text"))
+    open_files = first.where("_open").select("file_path")
+    marked, _ = mark_lines(lines.join(open_files, "file_path", "left_semi"), chunk_lines)
+    longer = assemble_records(marked.where(F.col("_rec_no") == 1)).select("file_path", "record_no", "text")
+    return file_headers(whole.unionByName(longer))
 
 
 def with_fields(data: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.util import release_join_caches
 from quayside.plans.inbox_reports import MAX_ERRORS
 from quayside.plans.ingest import (LANDED_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, plan_ingest,
                                    table_stage)
@@ -63,7 +62,6 @@ def process_batch(batch: DataFrame, batch_id: int, target: str,
     _overwrite_partitions(report, os.path.join(target, "report"), "folder")
     _overwrite_partitions(plan.landed, os.path.join(target, "landing"), "folder")
     _overwrite_partitions(plan.rejects, os.path.join(target, "rejects"), "folder")
-    release_join_caches()
 
 
 def start_inbox_stream(lines_stream: DataFrame, target: str, checkpoint: str,

@@ -43,16 +43,17 @@ def stream_load_returns(spark: SparkSession, folder: str, target: str | None = N
     and return the typed returns table the stream wrote."""
     target = target or work_folder(spark, "returns_stream")
     loans = read_table(spark, folder, "issued_status")
-    schema = read_table(spark, folder, "return_status").schema
-    # The stream watches the folder and picks up the returns table's file;
-    # a file stream source needs a folder, so the table is selected by name.
-    name = os.path.basename(table_path(folder, "return_status"))
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", name).parquet(folder))
+    returns = read_table(spark, folder, "return_status")
+    path = table_path(folder, "return_status")
+    name = os.path.basename(path)
+    reader = spark.readStream.schema(returns.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if [os.path.basename(file) for file in returns.inputFiles()] == [name]:
+        # A file stream needs a folder, so a table that is one file is picked by name.
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        stream = reader.parquet(path)
     q = start_returns_stream(stream, loans, os.path.join(target, "return_status"),
                              os.path.join(target, "_checkpoint"))
     q.awaitTermination()
-    return spark.read.schema(typed_returns(read_table(spark, folder, "return_status"),
-                                           loans).schema).parquet(
+    return spark.read.schema(typed_returns(returns, loans).schema).parquet(
         os.path.join(target, "return_status"))

@@ -82,3 +82,18 @@ def test_recommended_width(spark):
     df = spark.createDataFrame([(k,) for k in cases], "m int")
     got = dict(df.select("m", recommended_width(F.col("m")).alias("w")).collect())
     assert got == cases
+
+
+def test_numbers_before_a_line_break_are_not_numbers(spark):
+    from quayside.functions import try_money
+    rows = spark.createDataFrame([("7.00\n",), ("7.00\r",), ("7.00",)], "v string")
+    assert [r[0] is None for r in rows.select(try_money("v")).collect()] == [True, True, False]
+
+
+def test_only_the_line_ending_is_removed_from_a_record(spark):
+    from quayside.sources.csv_lines import parse_headers, split_records
+    lines = spark.createDataFrame([("a.csv", 1, '"a'), ("a.csv", 2, 'b"'), ("a.csv", 3, "1\r\r"), ("b.csv", 1, "x,y\r")],
+                                  "file_path string, line_no long, line string")
+    assert [r.text for r in split_records(lines).where("line_no = 3").collect()] == ["1\r"]
+    names = {r.file_path: r.raw_names for r in parse_headers(lines, chunk_lines=1).collect()}
+    assert names == {"a.csv": ["a\nb"], "b.csv": ["x", "y"]}

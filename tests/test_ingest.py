@@ -8,7 +8,7 @@ from quayside.plans import publish as pb
 from quayside.plans.ingest import (REPORT_COLUMNS, ingest_folder_to, ingest_summary,
                                    plan_ingest, read_landed_records, read_landed_table)
 from quayside.streaming.inbox import start_inbox_stream, stream_report, visible_landing
-from quayside.streaming.returns import start_returns_stream, typed_returns
+from quayside.streaming.returns import start_returns_stream, stream_load_returns, typed_returns
 
 from .conftest import rows_of
 from .test_csv_lines import lines_df
@@ -51,14 +51,14 @@ def test_rerun_and_restart_match_one_run(spark, scratch):
     expected = report_rows(ingest_folder_to(spark, lines, clean_target))
     expected_landing = rows_of(read_landed_records(spark, clean_target))
     target = os.path.join(scratch, "restart")
-    run = pb.run_folder(target, pb.input_fingerprint([lines]))
+    run = pb.run_folder(target, "first")
     partial = plan_ingest(lines.where(F.col("file_path").contains("b2")))
     partial.report.write.mode("overwrite").parquet(os.path.join(run, "report"))
     partial.landed.write.mode("overwrite").partitionBy("table_name", "folder") \
         .parquet(os.path.join(run, "landing"))
     assert pb.published_run(spark, target) is None
-    assert report_rows(ingest_folder_to(spark, lines, target)) == expected
-    assert report_rows(ingest_folder_to(spark, lines, target)) == expected
+    assert report_rows(ingest_folder_to(spark, lines, target, run_id="first")) == expected
+    assert report_rows(ingest_folder_to(spark, lines, target, run_id="first")) == expected
     assert rows_of(read_landed_records(spark, target)) == expected_landing
 
 
@@ -109,12 +109,33 @@ def test_returns_stream_equals_batch(spark, scratch):
 
 def test_rerun_removes_stale_landing_partitions(spark, scratch):
     lines = lines_df(spark)
-    run = pb.run_folder(scratch, pb.input_fingerprint([lines]))
+    run = pb.run_folder(scratch, "first")
     # A stopped attempt left a partition that the complete run does not write.
     stale = spark.createDataFrame(
         [("inbox/b1", "books.csv", "books", 2, 1, "isbn", "1")],
         "folder string, file_name string, table_name string, line_no long, position int, "
         "column_name string, value string")
     stale.write.partitionBy("table_name", "folder").parquet(os.path.join(run, "landing"))
-    ingest_folder_to(spark, lines, scratch)
+    ingest_folder_to(spark, lines, scratch, run_id="first")
     assert read_landed_records(spark, scratch).where("table_name = 'books'").count() == 0
+
+
+def test_changed_input_or_budget_is_never_skipped(spark, scratch):
+    lines = lines_df(spark)
+    some = ingest_folder_to(spark, lines.where(F.col("file_path").contains("b2")), scratch)
+    assert some.count() == 2
+    assert ingest_folder_to(spark, lines, scratch).count() == 6
+    strict = ingest_folder_to(spark, lines, scratch, max_errors=0)
+    assert {r.file_name for r in strict.where("status = 'failed'").collect()} == {
+        "members.csv", "issued_status.csv", "return_status.csv"}
+
+
+def test_returns_stream_reads_a_table_of_part_files(spark, scratch):
+    loans = spark.createDataFrame([("L1",), ("L2",)], "issued_id string")
+    rows = [(f"R{i}", f"L{i % 3}", None, "2024-01-02", None) for i in range(9)]
+    schema = ("return_id string, issued_id string, return_book_name string, return_date string, "
+              "return_book_isbn string")
+    loans.write.parquet(os.path.join(scratch, "issued_status.parquet"))
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(os.path.join(scratch, "return_status.parquet"))
+    got = stream_load_returns(spark, scratch, os.path.join(scratch, "out"))
+    assert sorted(r.return_id for r in got.collect()) == ["R1", "R2", "R4", "R5", "R7", "R8"]

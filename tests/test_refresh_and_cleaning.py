@@ -111,10 +111,10 @@ def test_csv_round_trip_is_exact(spark, scratch):
     assert back.where(F.col("c2") == "").count() == 3
 
 
-def test_rerun_on_published_input_touches_nothing(spark, scratch):
+def test_repeating_a_published_run_touches_nothing(spark, scratch):
     landing = tables(spark, os.path.join(scratch, "in"))
     target = os.path.join(scratch, "typed")
-    first = rows_of(refresh_to(spark, landing, target))
+    first = rows_of(refresh_to(spark, landing, target, run_id="first"))
     run = pb.run_folder(target, pb.published_run(spark, target))
 
     def files():
@@ -126,7 +126,7 @@ def test_rerun_on_published_input_touches_nothing(spark, scratch):
         return out
 
     before = files()
-    again = rows_of(refresh_to(spark, landing, target))
+    again = rows_of(refresh_to(spark, landing, target, run_id="first"))
     assert again == first
     assert files() == before
     assert spark.read.parquet(pb.publish_log_path(target)).count() == 1

@@ -5,8 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from quayside.plans import publish as pb
-from quayside.plans.ingest import (REPORT_COLUMNS, ingest_folder_to, ingest_summary,
-                                   plan_ingest, read_landed_records, read_landed_table)
+from quayside.plans.ingest import (LANDED_SCHEMA, REPORT_COLUMNS, ingest_folder_to,
+                                   ingest_summary, land_and_refresh_to, plan_ingest,
+                                   read_landed_records, read_landed_table)
 from quayside.streaming.inbox import start_inbox_stream, stream_report, visible_landing
 from quayside.streaming.returns import start_returns_stream, stream_load_returns, typed_returns
 
@@ -31,7 +32,7 @@ def test_ingest_outcomes(spark, scratch):
         ("inbox/b2", "return_status.csv"): ("return_status", "loaded", 5, 50),
     }
     landed = read_landed_records(spark, scratch)
-    assert landed.where("table_name = 'members'").count() == 3 * 4
+    assert landed.where("table_name = 'members'").count() == 3
     assert landed.where("table_name = 'books' or table_name = 'issued_status'").count() == 0
     wide = read_landed_table(spark, scratch, "members",
                              ["member_id", "member_name", "member_address", "reg_date"])
@@ -85,7 +86,7 @@ def test_inbox_stream_equals_batch(spark, scratch):
     assert report_rows(stream_report(spark, out)) == expected
     visible = visible_landing(spark, out)
     assert visible.where("table_name = 'books'").count() == 0
-    assert visible.where("table_name = 'members'").count() == 12
+    assert visible.where("table_name = 'members'").count() == 3
 
 
 def test_returns_stream_equals_batch(spark, scratch):
@@ -112,9 +113,7 @@ def test_rerun_removes_stale_landing_partitions(spark, scratch):
     run = pb.run_folder(scratch, "first")
     # A stopped attempt left a partition that the complete run does not write.
     stale = spark.createDataFrame(
-        [("inbox/b1", "books.csv", "books", 2, 1, "isbn", "1")],
-        "folder string, file_name string, table_name string, line_no long, position int, "
-        "column_name string, value string")
+        [("inbox/b1", "books.csv", "books", 2, ["isbn"], ["1"])], LANDED_SCHEMA)
     stale.write.partitionBy("table_name", "folder").parquet(os.path.join(run, "landing"))
     ingest_folder_to(spark, lines, scratch, run_id="first")
     assert read_landed_records(spark, scratch).where("table_name = 'books'").count() == 0
@@ -139,3 +138,48 @@ def test_returns_stream_reads_a_table_of_part_files(spark, scratch):
     spark.createDataFrame(rows, schema).repartition(3).write.parquet(os.path.join(scratch, "return_status.parquet"))
     got = stream_load_returns(spark, scratch, os.path.join(scratch, "out"))
     assert sorted(r.return_id for r in got.collect()) == ["R1", "R2", "R4", "R5", "R7", "R8"]
+
+
+def files_to_lines(spark, files):
+    rows = [(path, i, line) for path, text in files.items() for i, line in enumerate(text, 1)]
+    return spark.createDataFrame(rows, "file_path string, line_no long, line string")
+
+
+def test_landed_columns_follow_their_names(spark, scratch):
+    lines = files_to_lines(spark, {
+        "inbox/b1/branch.csv": ["manager_id,branch_id,branch_address,contact_no", "M1,B1,here,"],
+        "inbox/b2/branch.csv": ["Branch No,manager_id,branch_address,contact_no", 'B2,M2,"",7'],
+        "inbox/b3/branch.csv": ["contact_no,branch_id", "8,B3"]})
+    ingest_folder_to(spark, lines, scratch)
+    columns = ["branch_id", "manager_id", "branch_address", "contact_no"]
+    got = read_landed_table(spark, scratch, "branch", columns).select(columns)
+    assert sorted(map(tuple, got.collect())) == [
+        ("B1", "M1", "here", None), ("B2", "M2", "", "7"), ("B3", None, None, "8")]
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def delivery(batch, n_returns):
+    """A clean, made-up delivery of all six tables."""
+    return {f"inbox/{batch}/{name}.csv": text for name, text in {
+        "branch": ["branch_id,manager_id,branch_address,contact_no", "B1,M1,here,1"],
+        "employees": ["emp_id,emp_name,position,salary,branch_id", "E1,Ann,Clerk,10.00,B1"],
+        "books": ["isbn,book_title,category,rental_price,status,author,publisher", "I1,T,C,1.50,yes,A,P"],
+        "members": ["member_id,member_name,member_address,reg_date", "C1,Bo,there,2024-01-01"],
+        "issued_status": ["issued_id,issued_member_id,issued_book_name,issued_date,issued_book_isbn,issued_emp_id",
+                          "L1,C1,T,2024-02-01,I1,E1"],
+        "return_status": ["return_id,issued_id,return_book_name,return_date,return_book_isbn",
+                          *[f"R{i},L1,T,2024-03-01,I1" for i in range(n_returns)]]}.items()}
+
+
+def test_latest_delivery_is_published_and_a_clash_stops_the_refresh(spark, scratch):
+    files = delivery("b1", 1) | delivery("b2", 3)
+    got = {r.table_name: r for r in land_and_refresh_to(spark, files_to_lines(spark, files), scratch).collect()}
+    assert len(got) == 6 and all(r.published and r.folder == "inbox/b2" for r in got.values())
+    assert (got["return_status"].n_in, got["return_status"].n_out) == (3, 3)
+
+    files["inbox/b3/issued_status.csv"] = files["inbox/b3/Issued Status.csv"] = files["inbox/b2/issued_status.csv"]
+    got = {r.table_name: r for r in land_and_refresh_to(spark, files_to_lines(spark, files), scratch).collect()}
+    assert got["issued_status"].delivery == "name_collision"
+    assert not any(r.published for r in got.values()) and got["return_status"].n_dropped is None
+    typed = pb.read_published(spark, os.path.join(scratch, "typed"), "return_status")
+    assert typed.count() == 3

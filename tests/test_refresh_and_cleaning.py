@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.plans import publish as pb
 from quayside.plans.cleaning import clean_folder, roundtrip_counts
 from quayside.plans.refresh import refresh_to
-from quayside.sources.csv_files import read_csv_folder
+from quayside.sources.csv_files import export_csv, read_csv_folder
 
 from .conftest import rows_of
 
@@ -130,3 +130,14 @@ def test_repeating_a_published_run_touches_nothing(spark, scratch):
     assert again == first
     assert files() == before
     assert spark.read.parquet(pb.publish_log_path(target)).count() == 1
+
+
+def test_export_quotes_only_what_needs_it(spark, scratch):
+    df = spark.createDataFrame([(" lead", "trail ", None), ("", "a,b", 'q"q'), ("plain", "x y", "é")],
+                               "a string, `b c` string, `d,e` string").coalesce(1)
+    export_csv(df, scratch + "/t")
+    header = 'a,b c,"d,e"'
+    texts = [r.value for r in spark.read.text(scratch + "/t", wholetext=True).collect()]
+    assert sorted(texts) == [header + "\n", header + '\n" lead","trail ",\n"","a,b","q""q"\nplain,x y,é\n']
+    export_csv(df.limit(0), scratch + "/empty")
+    assert read_csv_folder(spark, scratch + "/empty").columns == df.columns

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import ensure_checkpoint_dir
+
 #: How texts are cut before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Lengths summed together before the running sums, so that no window holds the whole histogram.
@@ -44,7 +46,9 @@ def length_histogram(docs: DataFrame, rank_file: str, text: str = "text") -> Dat
                                              names=["n_tokens", "documents"])
 
     counted = docs.select(F.col(text).alias("text")).mapInArrow(lengths, "n_tokens long, documents long")
-    return counted.groupBy("n_tokens").agg(F.sum("documents").alias("documents"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    # The texts are encoded once; all answers read this one small table.
+    return counted.groupBy("n_tokens").agg(F.sum("documents").alias("documents")).checkpoint()
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:

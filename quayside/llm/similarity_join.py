@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.components import components
 from quayside.llm.words import mix, shingle_hashes, slices, word_hashes
-from quayside.session import ensure_checkpoint_dir
+from quayside.session import ensure_checkpoint_dir, work_folder
 
 HASHES = 128
 MISS = 1e-6
@@ -85,13 +85,24 @@ def sketch(docs: DataFrame, words: int, rows: int) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {kind}, n_shingles long, id_a long, id_b long, bands array<long>")
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """``table`` from shared storage.
+
+    A count per key that is joined right after its aggregation ties the join to that aggregation's
+    partitions, one task for all rows of a key.  Read from storage, Spark can split hot keys.
+    """
+    path = work_folder(table.sparkSession, "similarity-join")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def visits(classes: DataFrame) -> DataFrame:
     """``doc_id, visited, member``: the groups in which each document is compared.
 
     Of two documents with different groups, only the one with the lower group visits the other's.
     """
     keys = classes.select("doc_id", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1")
+    shared = _written(keys.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1"))
     keys = keys.join(shared, "key")
     homes = keys.groupBy("doc_id").agg(F.max(F.struct("times", "key"))["key"].alias("home"))
     keys = keys.join(homes, "doc_id").select("doc_id", "key", "home").checkpoint()
@@ -144,9 +155,9 @@ def compare(sets: list[np.ndarray], member: np.ndarray, block: np.ndarray, copie
 
 def links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id, other, links``: ties that connect each component, and parts of each document's number of links."""
-    went = visits(classes).join(classes.select("doc_id", "n_shingles", "copies", "id_a"), "doc_id")
-    blocks = went.groupBy("visited").agg(F.ceil(F.sum("n_shingles") / BLOCK_TOKENS).cast("int").alias("blocks"),
-                                         F.count("*").alias("documents")).filter("documents > 1")
+    went = visits(classes).join(classes.select("doc_id", "n_shingles", "copies", "id_a"), "doc_id").checkpoint()
+    blocks = _written(went.groupBy("visited").agg(F.ceil(F.sum("n_shingles") / BLOCK_TOKENS).cast("int").alias("blocks"),
+                                                  F.count("*").alias("documents")).filter("documents > 1"))
     went = went.join(blocks, "visited").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     met = went.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "doc_id", "member", "copies", "id_a", "block", "visited",

@@ -66,3 +66,20 @@ def test_odd_tables(spark):
 def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (5, 5), (None, 7)], "a long, b long")
     assert {r.node: r.component for r in components(edges).collect()} == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
+
+
+def test_a_hot_key_is_split_between_tasks(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40KB"}
+    before = {name: spark.conf.get(name, None) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "if(id % 8 < 7, 0, id) as visited")
+        joined = rows.join(sj._written(rows.groupBy("visited").count()), "visited")
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

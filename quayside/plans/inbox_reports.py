@@ -9,8 +9,6 @@ is landed.  Every ``(spark, folder)`` job reads ``folder/raw_lines.parquet``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from quayside.functions.names import sanitize_name
 from quayside.operators.profile import recommended_width
 from quayside.session import work_folder
 from quayside.sources import csv_lines as cl
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, table_stage
 
 # Reject budget per file: up to this many malformed records still load.
 MAX_ERRORS = 50
@@ -33,6 +31,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_lines")
 
 
+def parsed_inbox(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(headers, data records) of the inbox; its marked lines are written once to a
+    new folder under the shared checkpoint root and everything reads them there."""
+    stage = table_stage(work_folder(spark, "inbox"))
+    return cl.split_parsed(cl.parse_all(read_lines(spark, folder), stage=stage))
+
+
 # ---------------------------------------------------------------- headers
 
 def header_columns(headers: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_csv_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every well-formed record as text fields under normalised names."""
-    _, data = cl.parse_lines(read_lines(spark, folder))
+    _, data = parsed_inbox(spark, folder)
     return cl.long_values(data).drop("position")
 
 
@@ -69,7 +74,7 @@ def quarantine_rows(data: DataFrame) -> DataFrame:
 
 def quarantine_malformed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every data record whose field count differs from its header's."""
-    _, data = cl.parse_lines(read_lines(spark, folder))
+    _, data = parsed_inbox(spark, folder)
     return quarantine_rows(data)
 
 
@@ -96,7 +101,7 @@ def budget_status(n_rejected: Column, max_errors: int = MAX_ERRORS) -> Column:
 
 def file_load_status(spark: SparkSession, folder: str, max_errors: int = MAX_ERRORS) -> DataFrame:
     """Good and rejected records per CSV file and whether it loads."""
-    headers, data = cl.parse_lines(read_lines(spark, folder))
+    headers, data = parsed_inbox(spark, folder)
     return record_counts(headers, data).withColumn(
         "status", budget_status(F.col("n_rejected"), max_errors))
 
@@ -118,7 +123,7 @@ def column_widths(headers: DataFrame, data: DataFrame) -> DataFrame:
 
 def csv_column_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Longest value of each column of each CSV file over all data records."""
-    headers, data = cl.parse_lines(read_lines(spark, folder))
+    headers, data = parsed_inbox(spark, folder)
     return column_widths(headers, data)
 
 
@@ -130,7 +135,7 @@ def sampled_column_widths(headers: DataFrame, data: DataFrame,
 
 def sampled_csv_column_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Longest value per column over the first 50,000 data records of each file."""
-    headers, data = cl.parse_lines(read_lines(spark, folder))
+    headers, data = parsed_inbox(spark, folder)
     return sampled_column_widths(headers, data)
 
 
@@ -183,7 +188,7 @@ def inferred_types(headers: DataFrame, data: DataFrame) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:
     """Inferred type and missing count of each column of each CSV file."""
-    headers, data = cl.parse_lines(read_lines(spark, folder))
+    headers, data = parsed_inbox(spark, folder)
     return inferred_types(headers, data).drop("position")
 
 
@@ -221,10 +226,9 @@ def read_csv_inferred(spark: SparkSession, folder: str, work: str | None = None)
     are written once to ``work`` (by default a new folder under the shared
     checkpoint root) and both passes read that table.
     """
-    path = os.path.join(work or work_folder(spark, "read_csv_inferred"), "_records")
-    cl.parse_all(read_lines(spark, folder)).write.mode("overwrite").parquet(path)
-    headers, data = cl.split_parsed(spark.read.parquet(path))
-    return read_inferred(headers, data)
+    stage = table_stage(work or work_folder(spark, "read_csv_inferred"))
+    parsed = cl.parse_all(read_lines(spark, folder), stage=stage)
+    return read_inferred(*cl.split_parsed(stage("_records", parsed)))
 
 
 # ---------------------------------------------------------------- discovery

@@ -223,7 +223,7 @@ def with_fields(data: DataFrame) -> DataFrame:
             .withColumn("well_formed", F.col("n_fields") == F.col("n_expected")))
 
 
-def parse_all(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def parse_all(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, stage=None) -> DataFrame:
     """Header and data records of every ``.csv`` file in one frame.
 
     Columns: file_path, line_no, record_no (1 = header), n_lines, text,
@@ -234,13 +234,22 @@ def parse_all(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataF
     them, so no file - however large - is ever gathered into one task.  Both
     kinds of record come from one shuffle of the lines, so the frame can be
     materialised in a single job.
+
+    ``stage(name, df)`` may write the marked lines as a table, so that headers
+    and records are read from it and no line is marked twice.  Headers are then
+    joined by file, which Spark broadcasts or splits by the sizes it finds.
     """
     marked, chunks = mark_lines(csv_lines_only(lines), chunk_lines)
+    if stage is not None:
+        marked = stage("_marked", marked)
     header_records = assemble_records(marked.where(F.col("_rec_no") == 1))
     headers = file_headers(header_records)
-    per_chunk = chunks.join(headers.select("file_path", "column_names", "n_expected"),
-                            "file_path")
-    body = marked.where(F.col("_rec_no") > 1).join(per_chunk, ["file_path", "_chunk"])
+    names = headers.select("file_path", "column_names", "n_expected")
+    body = marked.where(F.col("_rec_no") > 1)
+    if stage is not None:
+        body = body.join(names, "file_path")
+    else:
+        body = body.join(chunks.join(names, "file_path"), ["file_path", "_chunk"])
     data = with_fields(assemble_records(body, keep=("column_names", "n_expected")))
     head = (header_records.select("file_path", "line_no", "record_no", "n_lines", "text")
             .join(headers, "file_path")

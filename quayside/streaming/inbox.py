@@ -9,14 +9,14 @@ first), so each micro-batch
    line is stored twice);
 2. re-plans the ingest for only the folders the batch touched, reading
    their stored lines (partition pruning keeps other folders unread);
-3. replaces those folders' partitions of the file report, the landed
-   records and the reject log.
+3. replaces those folders' rows of the file report, and writes their landed
+   records and reject log under the micro-batch's id.
 
 The stream's checkpoint records which micro-batches committed, so a restart
 resumes without loss or repeats, and the final report equals a batch
-ingest of all lines.  Landed records are visible through the report (only
-files whose status is ``loaded``), so a file that later turns out to clash
-stops being visible as soon as its folder is recomputed.
+ingest of all lines.  The report names the micro-batch that last decided each
+file; only that one's landed records and rejects count, so what an earlier one
+wrote for a file that later clashes is no longer read.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.inbox_reports import MAX_ERRORS
-from quayside.plans.ingest import (LANDED_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, plan_ingest,
-                                   table_stage)
+from quayside.plans.ingest import (LANDED_SCHEMA, REJECTS_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA,
+                                   plan_ingest)
+from quayside.sources.tables import table_stage
 
 STORE_SCHEMA = "file_path string, line_no long, line string, folder string, batch_id long"
 
@@ -58,10 +59,12 @@ def process_batch(batch: DataFrame, batch_id: int, target: str,
     lines = stored_lines.join(touched, "folder", "left_semi").select("file_path", "line_no", "line")
     plan = plan_ingest(lines, max_errors,
                        stage=table_stage(os.path.join(target, "_staged", str(batch_id))))
-    report = plan.report.select(*REPORT_COLUMNS, "column_names")
+    decided = F.lit(batch_id).cast("long").alias("batch_id")
+    for name, rows in (("landing", plan.landed), ("rejects", plan.rejects)):
+        _overwrite_partitions(rows.select("*", decided), os.path.join(target, name),
+                              "folder", "batch_id")
+    report = plan.report.select(*REPORT_COLUMNS, "column_names", decided)
     _overwrite_partitions(report, os.path.join(target, "report"), "folder")
-    _overwrite_partitions(plan.landed, os.path.join(target, "landing"), "folder")
-    _overwrite_partitions(plan.rejects, os.path.join(target, "rejects"), "folder")
 
 
 def start_inbox_stream(lines_stream: DataFrame, target: str, checkpoint: str,
@@ -86,10 +89,20 @@ def stream_report(spark: SparkSession, target: str) -> DataFrame:
                 "n_loaded bigint, n_rejected bigint")
 
 
+def _current(spark: SparkSession, target: str, name: str, schema: str) -> DataFrame:
+    """Rows of an output table written by the micro-batch that last decided their file."""
+    batch = ", batch_id long"
+    report = spark.read.schema(REPORT_SCHEMA + batch).parquet(os.path.join(target, "report"))
+    rows = spark.read.schema(schema + batch).parquet(os.path.join(target, name))
+    keys = ["folder", "file_name", "batch_id"]
+    return rows.join(report.select(*keys), keys, "left_semi").drop("batch_id")
+
+
 def visible_landing(spark: SparkSession, target: str) -> DataFrame:
     """Landed records of files whose current status is ``loaded``."""
-    report = (spark.read.schema(REPORT_SCHEMA).parquet(os.path.join(target, "report"))
-              .where("status = 'loaded'"))
-    landing = spark.read.schema(LANDED_SCHEMA).parquet(os.path.join(target, "landing"))
-    return landing.join(report.select("folder", "file_name"), ["folder", "file_name"],
-                        "left_semi")
+    return _current(spark, target, "landing", LANDED_SCHEMA)
+
+
+def visible_rejects(spark: SparkSession, target: str) -> DataFrame:
+    """The current reject log: malformed records of files that loaded or failed."""
+    return _current(spark, target, "rejects", REJECTS_SCHEMA)

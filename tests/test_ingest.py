@@ -8,7 +8,8 @@ from quayside.plans import publish as pb
 from quayside.plans.ingest import (LANDED_SCHEMA, REPORT_COLUMNS, ingest_folder_to,
                                    ingest_summary, land_and_refresh_to, plan_ingest,
                                    read_landed_records, read_landed_table)
-from quayside.streaming.inbox import start_inbox_stream, stream_report, visible_landing
+from quayside.streaming.inbox import (start_inbox_stream, stream_report, visible_landing,
+                                       visible_rejects)
 from quayside.streaming.returns import start_returns_stream, stream_load_returns, typed_returns
 
 from .conftest import rows_of
@@ -87,6 +88,8 @@ def test_inbox_stream_equals_batch(spark, scratch):
     visible = visible_landing(spark, out)
     assert visible.where("table_name = 'books'").count() == 0
     assert visible.where("table_name = 'members'").count() == 3
+    rejects = {r.file_name: r["count"] for r in visible_rejects(spark, out).groupBy("file_name").count().collect()}
+    assert rejects == {"members.csv": 2, "issued_status.csv": 51, "return_status.csv": 50}
 
 
 def test_returns_stream_equals_batch(spark, scratch):

@@ -1,7 +1,8 @@
 """Finds benchmark items inside training documents with a BM25 index of the items.
 
 Every document is read as overlapping passages and each passage is a query.  Item scores are scaled
-so that a passage holding the whole item scores 1.  Items are indexed in blocks; for each term a
+so that a passage holding the whole item scores 1.  A question of ``QUESTION_WORDS`` or more is also
+indexed by itself, so that it is found without its answer, however long that is.  Items are indexed in blocks; for each term a
 block keeps the highest weight that the term has in any of its items.  A passage whose terms sum to
 less than the threshold over those maxima skips the block (block-max WAND); the others are scored
 exactly.  Items retrieved for a document are then verified by the share of the question's and of the
@@ -28,6 +29,8 @@ INDEX_BYTES = 16 << 20
 #: A passage is two neighbouring stretches of this many words; longer items are indexed in parts of this length.
 STRETCH = 64
 RETRIEVE_FROM = 0.5
+#: Shorter questions may be everyday phrases; they are retrieved together with their answers only.
+QUESTION_WORDS = 8
 RUN_WORDS = 5
 #: A leak holds this share of the question's word runs, or the lower share together with as much of the answer.
 QUESTION_ALONE = 0.8
@@ -45,20 +48,25 @@ class ItemIndex:
         parts = [(k, part) for k, pair in enumerate(zip(self.questions, self.answers))
                  for whole in [np.concatenate(pair)] for at in range(0, len(whole), STRETCH)
                  for part in [whole[at : at + STRETCH]] if at == 0 or len(part) >= STRETCH // 2]
+        whole = len(parts)
+        # A question of a stretch or more fills its item's first part already.
+        parts += [(k, question) for k, (question, answer) in enumerate(zip(self.questions, self.answers))
+                  if QUESTION_WORDS <= len(question) < STRETCH and len(answer)]
         self.part_item = np.array([k for k, _ in parts], np.int64)
         part = np.repeat(np.arange(len(parts)), [len(p) for _, p in parts])
         self.terms, term = np.unique(np.concatenate([p for _, p in parts] or [np.zeros(0, np.uint64)]), return_inverse=True)
         posting, times = np.unique(term * max(len(parts), 1) + part, return_counts=True)
         term, part = np.divmod(posting, max(len(parts), 1))
-        holders = np.bincount(term, minlength=len(self.terms))
-        rarity = np.log(1 + (len(parts) - holders + 0.5) / (holders + 0.5))
+        # Rarity and mean length are those of the items' own parts: questions do not count twice.
+        holders = np.bincount(term[part < whole], minlength=len(self.terms))
+        rarity = np.log(1 + (whole - holders + 0.5) / (holders + 0.5))
         length = np.bincount(part, times, minlength=len(parts))
-        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length / max(length.mean() if len(parts) else 0, 1))
+        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length / max(length[:whole].mean() if whole else 0, 1))
         weight = rarity[term] * times * (SATURATION + 1) / (times + norm[part])
         weight /= np.bincount(part, weight, minlength=len(parts))[part]
         self.postings = np.searchsorted(term, np.arange(len(self.terms) + 1))
         self.posting_part, self.weight = part, weight
-        blocks = min(len(parts), 64)
+        blocks = min(len(parts), 128)
         self.highest = np.zeros((len(self.terms), blocks), np.float32)
         if blocks:
             np.maximum.at(self.highest, (term, part * blocks // len(parts)), weight.astype(np.float32))
@@ -88,7 +96,8 @@ class ItemIndex:
         for k in np.flatnonzero(bounds.max(1) >= RETRIEVE_FROM):
             last = k + 1 if k + 1 < len(stretch) and stretch[k + 1] == stretch[k] + 1 else k
             terms = np.unique(term[starts[k] : ends[last]])
-            places = np.concatenate([np.arange(self.postings[t], self.postings[t + 1]) for t in terms])
+            begins, sizes = self.postings[terms], self.postings[terms + 1] - self.postings[terms]
+            places = np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
             part = self.posting_part[places]
             open_ = bounds[k][self.block[part]] >= RETRIEVE_FROM
             scores = np.bincount(part[open_], self.weight[places[open_]])

@@ -136,3 +136,13 @@ def test_benchmark_leaks(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k + len(ODD), k) for k in range(6)]
     nothing = decontamination.find_leaks(frame(spark, texts), decontamination.question_and_answer(table.limit(0)))
     assert nothing.count() == 0
+
+
+def test_benchmark_question_without_its_long_answer(spark):
+    rng = random.Random(8)
+    questions = [invented(rng, "abcdefgh", n) for n in (8, 20, 60, 100)]
+    items = [(k, f"{q}? {invented(rng, 'abcdefgh', 150)}.") for k, q in enumerate(questions)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    texts = [f"{invented(rng, 'ijkl', 50 * k)} {q} {invented(rng, 'ijkl', 90)}" for k, q in enumerate(questions)]
+    found = decontamination.find_leaks(frame(spark, texts), decontamination.question_and_answer(table)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(4)]

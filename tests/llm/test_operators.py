@@ -114,6 +114,24 @@ def test_license_notices(spark):
     assert got == {(k + len(ODD), name) for k, name in enumerate(license_scan.NOTICES)}
 
 
+def test_common_license_headers(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {} as published by\n"
+           " * the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    expected = {
+        gnu.format("program", "General Public License", "3"): {"GPL-3.0-header"},
+        gnu.format("program", "General Public License", "2"): {"GPL-2.0-header"},
+        gnu.format("library", "Lesser General Public License", "2.1"): {"LGPL-2.1-header"},
+        gnu.format("program", "Affero General Public License", "3"): {"AGPL-3.0-header"},
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": {"LGPL-3.0-text"},
+        "(c) A. Writer. All rights reserved.": {"All-rights-reserved"},
+        "under a Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0-name"},
+        "all their rights are reserved": set(),
+    }
+    filler = invented(random.Random(9), "abcdef", 60)
+    found = license_scan.scan(frame(spark, [f"{filler} {notice} {filler}" for notice in expected])).collect()
+    assert [{r.license for r in found if r.doc_id == k} for k in range(len(expected))] == list(expected.values())
+
+
 def test_quality_classifier_on_held_out_texts(spark):
     rng = random.Random(6)
     good = [invented(rng, "abcdefgh", 80) for _ in range(400)]

@@ -1,8 +1,9 @@
 """Turns a folder's ``documents`` into clean, deduplicated, decontaminated token sequences.
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame, which is written as Parquet and
-read again as the next stage's ``docs``.  All stages but the last return the columns of
-``documents``.  Rows with a null ``doc_id`` cannot be traced and end at the first stage.
+read again as the next stage's ``docs``.  The first stage numbers the rows it keeps in ``row``, and
+later stages decide by that number: ``doc_id`` may be null or repeated, under one text or several.
+All stages but the last return the columns of ``documents`` and ``row``.
 """
 
 from __future__ import annotations
@@ -18,30 +19,33 @@ from quayside.session import work_folder
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose numbers ``dropped`` has as its ``doc_id``."""
+    return docs.join(dropped.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return docs.filter(F.col("doc_id").isNotNull() & quality_rules.judge(F.col("text"))["kept"])
+    """Documents that pass the quality rules, numbered."""
+    return docs.filter(quality_rules.judge(F.col("text"))["kept"]).withColumn("row", F.monotonically_increasing_id())
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised without doubt, learned from the documents' own labels."""
-    found = language_id.predict(docs, language_id.fit(docs))
+    found = language_id.predict(docs, language_id.fit(docs), doc_id="row")
     return _without(docs, found.filter("lang_pred = 'und' or ambiguous"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    found = similarity_join.near_duplicates(docs, words=5, percent=80)
-    return _without(docs, found.filter("doc_id != component_id"))
+    """One row of each group of near duplicates: that with the least id, null ids last."""
+    found = similarity_join.near_duplicates(docs, words=5, percent=80, doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    kept = docs.select("row", "doc_id").join(found, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return docs.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = decontamination.question_and_answer(spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, decontamination.find_leaks(docs, items))
+    return _without(docs, decontamination.find_leaks(docs, items, doc_id="row"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

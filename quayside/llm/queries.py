@@ -17,11 +17,14 @@ from quayside.llm import (
     hidden_markov,
     language_id,
     license_scan,
+    merkle_manifest,
+    multi_index,
     quality_classifier,
     quality_rules,
     sentencepiece_spans,
     sharding,
     similarity_join,
+    target_resampling,
     token_counts,
 )
 
@@ -101,3 +104,20 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids, of the text decoded from them and of the source spans."""
     with open(_tokenizer("piece_bpe_32k.model"), "rb") as file:
         return sentencepiece_spans.round_trip_digests(_documents(spark, folder), file.read())
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the quarter drawn by it."""
+    return target_resampling.resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return multi_index.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle tree by language, and whether the tree notices a wrong length in a seventh of them."""
+    columns = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    return merkle_manifest.manifest(_documents(spark, folder), "lang", "doc_id", columns,
+                                    {"n_chars": F.col("n_chars") + 1}, _remainder(7) == 0)

@@ -11,7 +11,8 @@ set to the least that would have found the wanted share of their neighbours.
 Every row is indexed.  Only the centroids are learned from a sample, of about ``SAMPLE`` vectors.  Equal
 vectors are one entry with its smallest ids: as many as a result needs, and one more, since a query leaves
 out its own id.  So the result is the same, and a vector that a third of all rows hold costs no more than
-any other.  Large cells are compared in blocks.
+any other.  Neighbouring cells that share a centroid are tied into tiles, and a query meets a tile once, so
+that few rows move; large tiles are compared in blocks.
 
 Vectors that are null, zero, of another length than most, or that hold a null or a value that isn't finite
 take no part, nor do null ids.  Ties go to the smaller id.  Rows repeated with their id count once; an id
@@ -39,10 +40,8 @@ KMEANS_ROUNDS = 12
 CELL_ENTRIES, MOST_CENTROIDS = 64, 1024
 #: Queries that are answered exactly to find how many candidates are enough.
 TRIALS = 100
-#: Entries, and queries, of a cell that are compared in one task.
+#: Entries, and queries, of a tile that are compared in one task.
 BLOCK = 4096
-#: Differences held at once while comparing.
-_CHUNK = 1 << 21
 
 
 def usable(vector: Column) -> Column:
@@ -160,35 +159,38 @@ def enough_candidates(recall: float, asked: DataFrame, indexed: DataFrame, centr
     return sorted(needed)[max(0, int(np.ceil(recall * len(needed))) - 1)]
 
 
-def _visits(asked: DataFrame, centroids: tuple[np.ndarray, np.ndarray], sizes: np.ndarray, candidates: int) -> DataFrame:
-    """``query, vector, cell`` for each cell that a query visits."""
+def _visits(asked: DataFrame, centroids: tuple[np.ndarray, np.ndarray], sizes: np.ndarray, candidates: int, width: int) -> DataFrame:
+    """``query, vector, tile, cells``: the cells that a query visits in each tile of ``width`` cells."""
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [_squares(half, c) for half, c in zip(halves(_matrix(batch["vector"])), centroids)]
-            found = [visited_cells(a, b, sizes, candidates) for a, b in zip(*near)]
-            yield pa.RecordBatch.from_arrays([batch["entry"], batch["vector"], pa.array(found, pa.list_(pa.int64()))],
-                                             ["query", "vector", "cells"])
+            rows, tiles, cells = [], [], []
+            for k, (first, second) in enumerate(zip(*near)):
+                found = np.sort(visited_cells(first, second, sizes, candidates))
+                at, starts = np.unique(found // width, return_index=True)
+                rows += [k] * len(at)
+                tiles += at.tolist()
+                cells += np.split(found, starts[1:])
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(rows, pa.int64())) for c in ("entry", "vector")), pa.array(tiles, pa.int64()),
+                                              pa.array(cells, pa.list_(pa.int64()))], ["query", "vector", "tile", "cells"])
 
-    kind = dict(asked.dtypes)["vector"]
-    return asked.mapInArrow(visit, f"query string, vector {kind}, cells array<long>").select("query", "vector", F.explode("cells").alias("cell"))
+    return asked.mapInArrow(visit, f"query string, vector {dict(asked.dtypes)['vector']}, tile long, cells array<long>")
 
 
 def _nearest_of_block(most: int):
-    """Compares the queries of a block with its entries; keeps each query's ``most`` nearest rows."""
+    """Compares the queries of a block with its entries in the cells they visit; keeps each one's ``most`` nearest rows."""
     def compare(queries: pa.Table, entries: pa.Table) -> pa.Table:
         out = {"query": [], "vec_id": [], "score": []}
         if len(queries) and len(entries):
-            names, wanted, held = queries["query"].to_pylist(), _matrix(queries["vector"]), _matrix(entries["vector"])
-            ids = entries["ids"].to_pylist()
-            step = max(1, _CHUNK // held.size)
-            for at in range(0, len(wanted), step):
-                distances = np.sqrt(((wanted[at : at + step, None] - held) ** 2).sum(2))
-                for name, row in zip(names[at : at + step], distances):
-                    limit = np.partition(row, most - 1)[most - 1] if len(row) > most else np.inf
-                    near = sorted((float(row[e]), i) for e in np.flatnonzero(row <= limit) for i in ids[e])[:most]
-                    out["query"] += [name] * len(near)
-                    out["vec_id"] += [i for _, i in near]
-                    out["score"] += [d for d, _ in near]
+            held, cell, ids = _matrix(entries["vector"]), entries["cell"].to_numpy(), entries["ids"].to_pylist()
+            for name, at, cells in zip(queries["query"].to_pylist(), _matrix(queries["vector"]), queries["cells"].to_pylist()):
+                here = np.flatnonzero(np.isin(cell, cells))
+                row = np.sqrt(((held[here] - at) ** 2).sum(1))
+                limit = np.partition(row, most - 1)[most - 1] if len(row) > most else np.inf
+                near = sorted((float(row[e]), i) for e in np.flatnonzero(row <= limit) for i in ids[here[e]])[:most]
+                out["query"] += [name] * len(near)
+                out["vec_id"] += [i for _, i in near]
+                out["score"] += [d for d, _ in near]
         return pa.table({"query": pa.array(out["query"], pa.string()), "vec_id": pa.array(out["vec_id"], pa.int64()),
                          "score": pa.array(out["score"], pa.float64())})
     return compare
@@ -215,23 +217,25 @@ def nearest(rows: DataFrame, is_query: Column, neighbours: int = 10, recall: flo
     centroids = learn(entries)
     indexed = stage("indexed", _assign(entries, centroids))
     sizes = np.zeros((len(centroids[0]), len(centroids[1])), np.int64)
-    filled = indexed.groupBy("cell").count()
-    for r in filled.collect():  # MOST_CENTROIDS ** 2 rows at most
+    for r in indexed.groupBy("cell").count().collect():  # MOST_CENTROIDS ** 2 rows at most
         sizes.flat[r["cell"]] = r["count"]
 
     asking = placed.filter("asks").select("entry", F.col("vec_id").alias("query_id")).distinct()
     asked = entries.join(asking, "entry", "left_semi").select("entry", "vector")
     enough = enough_candidates(recall, asked, indexed, centroids, sizes, most)
-    visits = stage("visits", _visits(asked, centroids, sizes, enough))
-    # A cell's entries are cut into parts and its queries into turns; each part meets each turn.
+    groups = int(np.clip(sizes.sum() // (BLOCK * len(sizes)), 1, sizes.shape[1]))
+    width = -(-sizes.shape[1] // groups)  # a tile's cells share their first centroid or the next one
+    visits = stage("visits", _visits(asked, centroids, sizes, enough, width))
+    # A tile's entries are cut into parts and its queries into turns; each part meets each turn.
+    indexed = indexed.withColumn("tile", F.floor(F.col("cell") / width))
     blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
-    loads = filled.join(visits.groupBy("cell").agg(F.count("*").alias("queries")), "cell").select(
-        "cell", blocks("count").alias("parts"), blocks("queries").alias("turns"))
+    loads = indexed.groupBy("tile").count().join(visits.groupBy("tile").agg(F.count("*").alias("queries")), "tile").select(
+        "tile", blocks("count").alias("parts"), blocks("queries").alias("turns"))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     one = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
-    asked = visits.join(loads, "cell").select("query", "vector", "cell", each("parts").alias("part"), one("query", "turns").alias("turn"))
-    held = indexed.join(loads, "cell").select("ids", "vector", "cell", one("entry", "parts").alias("part"), each("turns").alias("turn"))
-    keys = ["cell", "part", "turn"]
+    asked = visits.join(loads, "tile").select("query", "vector", "cells", "tile", each("parts").alias("part"), one("query", "turns").alias("turn"))
+    held = indexed.join(loads, "tile").select("ids", "vector", "cell", "tile", one("entry", "parts").alias("part"), each("turns").alias("turn"))
+    keys = ["tile", "part", "turn"]
     found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(
         _nearest_of_block(most), "query string, vec_id long, score double")
     order = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))

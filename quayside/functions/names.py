@@ -17,13 +17,13 @@ def sanitize_name(c: Column) -> Column:
     """Safe identifier from a raw name.
 
     Strip white space, then a leading byte-order mark; replace each run of
-    non-word characters (Unicode aware) by ``_``; strip ``_`` at both ends;
+    characters other than letters and digits of any script by ``_``; strip ``_`` at both ends;
     use ``col`` if nothing is left; prefix ``_`` to a leading digit;
     lower-case.
     """
     s = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
     s = F.regexp_replace(s, "^" + BOM + "+", "")
-    s = F.regexp_replace(s, r"(?U)\W+", "_")
+    s = F.regexp_replace(s, r"[^\p{L}\p{Nd}_]+", "_")
     s = F.regexp_replace(s, r"^_+|_+$", "")
     s = F.when(s == F.lit(""), F.lit("col")).otherwise(s)
     s = F.when(s.rlike(r"(?U)^\d"), F.concat(F.lit("_"), s)).otherwise(s)

@@ -99,11 +99,22 @@ def budget_status(n_rejected: Column, max_errors: int = MAX_ERRORS) -> Column:
     return F.when(n_rejected <= max_errors, F.lit("loaded")).otherwise(F.lit("failed"))
 
 
+def load_status(headers: DataFrame, data: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """:func:`record_counts` with each file's ``status``, its lines cut because of a quote
+    that is never closed (``n_cut``) and the first of them.  A cut header fails its file."""
+    cut = headers.where("cut").select("file_path", F.lit(1).cast("bigint").alias("line_no")).unionByName(
+        data.where("cut").select("file_path", "line_no"))
+    cut = cut.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_cut"), F.min("line_no").alias("first_cut_line"))
+    counts = record_counts(headers, data).join(headers.select("file_path", "cut"), "file_path")
+    status = F.when(F.col("cut"), "failed").otherwise(budget_status(F.col("n_rejected"), max_errors))
+    return (counts.withColumn("status", status).drop("cut").join(cut, "file_path", "left")
+            .withColumn("n_cut", F.coalesce("n_cut", F.lit(0)).cast("bigint")))
+
+
 def file_load_status(spark: SparkSession, folder: str, max_errors: int = MAX_ERRORS) -> DataFrame:
     """Good and rejected records per CSV file and whether it loads."""
     headers, data = parsed_inbox(spark, folder)
-    return record_counts(headers, data).withColumn(
-        "status", budget_status(F.col("n_rejected"), max_errors))
+    return load_status(headers, data, max_errors).drop("n_cut", "first_cut_line")
 
 
 # ---------------------------------------------------------------- widths

@@ -18,6 +18,13 @@ lines, so the running total is never computed by one task per file:
    parity, the last record start before it and the records started before it;
 3. the carries are joined back on (file, chunk), co-partitioned with step 1.
 
+A quote that is never closed would make the rest of its file one record.  It is
+there when a file's quotes are odd in number, and then the record left open at
+the end begins on the last line with an odd number of quotes.  That line is cut:
+it becomes one malformed record, and reading starts anew on the next line.  All
+later lines have their quotes in pairs, so one cut mends a file.  A file whose
+header is cut has no columns to read by and gives no records.
+
 Only lines of records that span several lines are grouped to rebuild the
 record text; single-line records (nearly all) are never regrouped.  Each
 file's header is parsed from its first record and attached to the lines per
@@ -62,6 +69,7 @@ def mark_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
     record), ``_rec_line`` (the record's first line) and ``_rec_no`` (the
     record's ordinal in the file, 1 = header).  They stay hash-partitioned
     by (file_path, _chunk), so later joins on that pair do not move them.
+    ``_cut`` marks the line of a quote that is never closed.
     """
     chunk = F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("long")
     base = (lines.select("file_path", "line_no", "line")
@@ -77,36 +85,47 @@ def mark_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
     # line that would start a record and how many lines would.
     per_chunk = local.groupBy("file_path", "_chunk").agg(
         F.pmod(F.sum("_q"), F.lit(2)).cast("int").alias("_tq"),
+        F.max(F.when(F.col("_q") == 1, F.col("line_no"))).alias("_odd"),
+        F.max("line_no").alias("_end"),
         F.max(F.when(F.col("_lb") == 0, F.col("line_no"))).alias("_last0"),
         F.max(F.when(F.col("_lb") == 1, F.col("line_no"))).alias("_last1"),
         F.count_if(F.col("_lb") == 0).alias("_cnt0"),
         F.count_if(F.col("_lb") == 1).alias("_cnt1"))
     over_chunks = Window.partitionBy("file_path").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = per_chunk.withColumn(
-        "_cp", F.pmod(F.coalesce(F.sum("_tq").over(over_chunks), F.lit(0)), F.lit(2)).cast("int"))
-    carry = carry.withColumn("_own_last", F.when(F.col("_cp") == 0, F.col("_last0"))
-                             .otherwise(F.col("_last1")))
+    whole_file = Window.partitionBy("file_path")
+    carry = per_chunk.withColumn("_cut_line", F.when(
+        F.pmod(F.sum("_tq").over(whole_file), F.lit(2)) == 1, F.max("_odd").over(whole_file)))
+    after_cut = F.coalesce(F.col("_chunk") * chunk_lines >= F.col("_cut_line"), F.lit(False))
+    carry = carry.withColumn("_cp", F.when(after_cut, 0).otherwise(
+        F.pmod(F.coalesce(F.sum("_tq").over(over_chunks), F.lit(0)), F.lit(2))).cast("int"))
+    # Every line after the cut one starts a record.
+    mended = F.when(~after_cut & (F.col("_end") > F.col("_cut_line")), F.col("_end") - F.col("_cut_line"))
+    carry = carry.withColumn("_own_last", F.when(mended > 0, F.col("_end"))
+                             .when(F.col("_cp") == 0, F.col("_last0")).otherwise(F.col("_last1")))
     carry = carry.withColumn("_own_cnt", F.when(F.col("_cp") == 0, F.col("_cnt0"))
-                             .otherwise(F.col("_cnt1")))
+                             .otherwise(F.col("_cnt1")) + F.coalesce(mended, F.lit(0)))
     carry = carry.select(
-        "file_path", "_chunk", "_cp",
+        "file_path", "_chunk", "_cp", "_cut_line",
         F.max("_own_last").over(over_chunks).alias("_carry_start"),
         F.coalesce(F.sum("_own_cnt").over(over_chunks), F.lit(0)).alias("_carry_cnt"))
 
     joined = local.join(carry, ["file_path", "_chunk"])
-    is_start = F.pmod(F.col("_cp") + F.col("_lb"), F.lit(2)) == 0
-    ends = F.pmod(F.col("_cp") + F.col("_lb") + F.col("_q"), F.lit(2)) == 0
+    past_cut = F.coalesce(F.col("line_no") > F.col("_cut_line"), F.lit(False))
+    is_cut = F.coalesce(F.col("line_no") == F.col("_cut_line"), F.lit(False))
+    is_start = past_cut | (F.pmod(F.col("_cp") + F.col("_lb"), F.lit(2)) == 0)
+    ends = past_cut | is_cut | (F.pmod(F.col("_cp") + F.col("_lb") + F.col("_q"), F.lit(2)) == 0)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
     marked = (joined
               .withColumn("_start", is_start)
               .withColumn("_ends", ends)
+              .withColumn("_cut", is_cut)
               .withColumn("_rec_line", F.coalesce(
                   F.max(F.when(F.col("_start"), F.col("line_no"))).over(upto),
                   F.col("_carry_start")))
               .withColumn("_rec_no", F.col("_carry_cnt")
                           + F.count_if(F.col("_start")).over(upto))
-              .drop("_q", "_lb", "_cp", "_carry_start", "_carry_cnt"))
+              .drop("_q", "_lb", "_cp", "_cut_line", "_carry_start", "_carry_cnt"))
     return marked, carry.select("file_path", "_chunk")
 
 
@@ -116,15 +135,16 @@ def _strip_cr(c: Column) -> Column:
 
 def assemble_records(marked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records from marked lines: file_path, line_no (first line),
-    record_no, n_lines, text (without the closing line ending), plus the
-    per-file ``keep`` columns.
+    record_no, n_lines, text (without the closing line ending), cut (its quote
+    is never closed), plus the per-file ``keep`` columns.
 
     Single-line records (nearly all) are taken as they are; only the lines
     of records spanning several lines are grouped, per record.
     """
     single = (marked.where(F.col("_start") & F.col("_ends"))
               .select("file_path", "line_no", F.col("_rec_no").alias("record_no"),
-                      F.lit(1).alias("n_lines"), _strip_cr(F.col("line")).alias("text"), *keep))
+                      F.lit(1).alias("n_lines"), _strip_cr(F.col("line")).alias("text"),
+                      F.col("_cut").alias("cut"), *keep))
     multi = (marked.where(~(F.col("_start") & F.col("_ends")))
              .groupBy("file_path", F.col("_rec_line").alias("line_no"))
              .agg(F.max(F.when(F.col("_start"), F.col("_rec_no"))).alias("record_no"),
@@ -133,7 +153,7 @@ def assemble_records(marked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
                   *[F.first(k).alias(k) for k in keep])
              .select("file_path", "line_no", "record_no", "n_lines",
                      _strip_cr(F.array_join(F.transform("_parts", lambda p: p["line"]),
-                                            "\n")).alias("text"), *keep))
+                                            "\n")).alias("text"), F.lit(False).alias("cut"), *keep))
     return single.unionByName(multi)
 
 
@@ -186,16 +206,16 @@ def record_fields(text: Column) -> Column:
 
 
 def file_headers(records: DataFrame) -> DataFrame:
-    """Header of every file: raw names, normalised unique names, count.
+    """Header of every file: raw names, normalised unique names, count, cut.
 
     A byte-order mark at the start of the file is dropped before parsing.
     """
     hdr = (records.where(F.col("record_no") == 1)
-           .select("file_path", F.regexp_replace("text", "^" + BOM, "").alias("_text")))
-    raw = hdr.select("file_path", record_fields(F.col("_text")).alias("raw_names"))
+           .select("file_path", "cut", F.regexp_replace("text", "^" + BOM, "").alias("_text")))
+    raw = hdr.select("file_path", "cut", record_fields(F.col("_text")).alias("raw_names"))
     clean = F.transform("raw_names", lambda n: sanitize_name(F.coalesce(n, F.lit(""))))
     return raw.select("file_path", "raw_names", dedupe_names(clean).alias("column_names"),
-                      F.size("raw_names").alias("n_expected"))
+                      F.size("raw_names").alias("n_expected"), "cut")
 
 
 def parse_headers(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -209,18 +229,19 @@ def parse_headers(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> D
     first = lines.where(F.col("line_no") == 1).withColumn(
         "_open", F.pmod(count_char(F.col("line"), '"'), F.lit(2)) == 1)
     whole = first.where(~F.col("_open")).select(
-        "file_path", F.lit(1).alias("record_no"), _strip_cr(F.col("line")).alias("text"))
+        "file_path", F.lit(1).alias("record_no"), _strip_cr(F.col("line")).alias("text"),
+        F.lit(False).alias("cut"))
     open_files = first.where("_open").select("file_path")
     marked, _ = mark_lines(lines.join(open_files, "file_path", "left_semi"), chunk_lines)
-    longer = assemble_records(marked.where(F.col("_rec_no") == 1)).select("file_path", "record_no", "text")
+    longer = assemble_records(marked.where(F.col("_rec_no") == 1)).select(*whole.columns)
     return file_headers(whole.unionByName(longer))
 
 
 def with_fields(data: DataFrame) -> DataFrame:
-    """Add fields, n_fields and well_formed to records carrying n_expected."""
+    """Add fields, n_fields and well_formed to records carrying n_expected and cut."""
     return (data.withColumn("fields", record_fields(F.col("text")))
             .withColumn("n_fields", F.size("fields"))
-            .withColumn("well_formed", F.col("n_fields") == F.col("n_expected")))
+            .withColumn("well_formed", (F.col("n_fields") == F.col("n_expected")) & ~F.col("cut")))
 
 
 def parse_all(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, stage=None) -> DataFrame:
@@ -228,7 +249,7 @@ def parse_all(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, stage=No
 
     Columns: file_path, line_no, record_no (1 = header), n_lines, text,
     fields (for the header: its raw names), column_names, n_expected,
-    n_fields, well_formed.  The header of each file is parsed from its first
+    n_fields, well_formed, cut.  The header of each file is parsed from its first
     record (a handful of lines) and attached per (file, chunk): the one row
     per chunk is moved to the lines, which stay where the record split left
     them, so no file - however large - is ever gathered into one task.  Both
@@ -244,16 +265,15 @@ def parse_all(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, stage=No
         marked = stage("_marked", marked)
     header_records = assemble_records(marked.where(F.col("_rec_no") == 1))
     headers = file_headers(header_records)
-    names = headers.select("file_path", "column_names", "n_expected")
+    names = headers.where(~F.col("cut")).select("file_path", "column_names", "n_expected")
     body = marked.where(F.col("_rec_no") > 1)
     if stage is not None:
         body = body.join(names, "file_path")
     else:
         body = body.join(chunks.join(names, "file_path"), ["file_path", "_chunk"])
     data = with_fields(assemble_records(body, keep=("column_names", "n_expected")))
-    head = (header_records.select("file_path", "line_no", "record_no", "n_lines", "text")
-            .join(headers, "file_path")
-            .select("file_path", "line_no", "record_no", "n_lines", "text",
+    head = (header_records.drop("cut").join(headers, "file_path")
+            .select("file_path", "line_no", "record_no", "n_lines", "text", "cut",
                     "column_names", "n_expected", F.col("raw_names").alias("fields"),
                     F.col("n_expected").alias("n_fields"), F.lit(None).cast("boolean")
                     .alias("well_formed")))
@@ -263,7 +283,7 @@ def parse_all(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, stage=No
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(headers, data records) from :func:`parse_all`'s frame."""
     headers = parsed.where(F.col("record_no") == 1).select(
-        "file_path", F.col("fields").alias("raw_names"), "column_names", "n_expected")
+        "file_path", F.col("fields").alias("raw_names"), "column_names", "n_expected", "cut")
     return headers, parsed.where(F.col("record_no") > 1)
 
 
@@ -272,7 +292,7 @@ def parse_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
     """(headers, data records) of every ``.csv`` file among ``lines``.
 
     Data records: file_path, line_no, record_no, n_lines, text, column_names,
-    n_expected, fields, n_fields, well_formed (see :func:`parse_all`).
+    n_expected, fields, n_fields, well_formed, cut (see :func:`parse_all`).
     """
     return split_parsed(parse_all(lines, chunk_lines))
 

@@ -78,6 +78,29 @@ def test_records_match_python_csv(spark, chunk):
             assert got[(path, start)] == fields
 
 
+# Made-up files with a quote that is never closed: in line 2, in the last line, after a
+# record of several lines, and in the header.
+DAMAGED = {
+    "inbox/b1/second.csv": ["a,b", "1,\"x"] + [f"{i},y" for i in range(9)],
+    "inbox/b1/last.csv": ["a,b", "1,x", "2,\"y"],
+    "inbox/b1/later.csv": ["a,b", "1,\"x", "y\"", "2,\"\"\"z\"", "\"3", "more,\"\",", "4,\"w\""],
+    "inbox/b1/header.csv": ["a,\"b", "1,x", "2,y"],
+    "inbox/b1/sound.csv": ["a,b", "1,\"x\""],
+}
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3, 1 << 16])
+def test_a_quote_never_closed_costs_its_line_only(spark, chunk):
+    headers, data = cl.parse_lines(lines_df(spark, DAMAGED), chunk_lines=chunk)
+    got = {r.file_path.split("/")[-1]: (r.n_good, r.n_rejected, r.n_cut, r.first_cut_line, r.status)
+           for r in ib.load_status(headers, data).collect()}
+    assert got == {"second.csv": (9, 1, 1, 2, "loaded"), "last.csv": (1, 1, 1, 3, "loaded"), "later.csv": (3, 2, 1, 5, "loaded"),
+                   "header.csv": (0, 0, 1, 1, "failed"), "sound.csv": (1, 0, 0, None, "loaded")}
+    rows = data.where("file_path like '%second.csv'").collect()
+    assert sorted((r.line_no, r.record_no) for r in rows) == [(i, i) for i in range(2, 12)]
+    assert max(len(r.text) for r in rows) == 4  # no record holds what follows the open quote
+
+
 def test_null_and_empty_fields(spark):
     _, data = cl.parse_lines(lines_df(spark))
     row = data.where("file_path = 'inbox/b1/members.csv' and line_no = 4").first()

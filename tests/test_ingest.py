@@ -4,10 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from quayside.plans import landing as ld
 from quayside.plans import publish as pb
-from quayside.plans.ingest import (LANDED_SCHEMA, REPORT_COLUMNS, ingest_folder_to,
-                                   ingest_summary, land_and_refresh_to, plan_ingest,
-                                   read_landed_records, read_landed_table)
+from quayside.plans.ingest import (REPORT_COLUMNS, ingest_csv_folder, ingest_folder_to, ingest_summary,
+                                   land_and_refresh_to, plan_ingest)
 from quayside.streaming.inbox import (start_inbox_stream, stream_report, visible_landing,
                                        visible_rejects)
 from quayside.streaming.returns import start_returns_stream, stream_load_returns, typed_returns
@@ -32,12 +32,14 @@ def test_ingest_outcomes(spark, scratch):
         ("inbox/b2", "issued_status.csv"): ("issued_status", "failed", 0, 51),
         ("inbox/b2", "return_status.csv"): ("return_status", "loaded", 5, 50),
     }
-    landed = read_landed_records(spark, scratch)
-    assert landed.where("table_name = 'members'").count() == 3
-    assert landed.where("table_name = 'books' or table_name = 'issued_status'").count() == 0
-    wide = read_landed_table(spark, scratch, "members",
-                             ["member_id", "member_name", "member_address", "reg_date"])
+    assert {r.table_name for r in ld.landed_versions(spark, scratch).collect()} == {
+        "members", "_2nd_branch", "return_status"}
+    wide = ld.read_table(spark, scratch, "members")
+    assert wide.columns == ["_folder", "_file", "_line", "member_id", "member_name", "member_address", "reg_date"]
     assert sorted(r.member_id for r in wide.collect()) == ["C1", "C2", "C5"]
+    assert ld.read_table(spark, scratch, "_2nd_branch").count() == 0
+    with open(os.path.join(scratch, "logs/inbox/b1/members.errors.log")) as log:
+        assert log.read() == "C3,Short\nC4,Long,x,y,z\n"
     run = pb.run_folder(scratch, pb.published_run(spark, scratch))
     rejects = spark.read.parquet(os.path.join(run, "rejects"))
     assert rejects.where("file_name = 'members.csv'").count() == 2
@@ -51,17 +53,18 @@ def test_rerun_and_restart_match_one_run(spark, scratch):
     lines = lines_df(spark)
     clean_target = os.path.join(scratch, "clean")
     expected = report_rows(ingest_folder_to(spark, lines, clean_target))
-    expected_landing = rows_of(read_landed_records(spark, clean_target))
+    landed = lambda to: [rows_of(ld.read_table(spark, to, name)) for name in ("members", "return_status")]
+    expected_landing = landed(clean_target)
     target = os.path.join(scratch, "restart")
     run = pb.run_folder(target, "first")
     partial = plan_ingest(lines.where(F.col("file_path").contains("b2")))
     partial.report.write.mode("overwrite").parquet(os.path.join(run, "report"))
-    partial.landed.write.mode("overwrite").partitionBy("table_name", "folder") \
-        .parquet(os.path.join(run, "landing"))
+    partial.rejects.write.mode("overwrite").partitionBy("folder", "file_name") \
+        .parquet(os.path.join(run, "rejects"))
     assert pb.published_run(spark, target) is None
     assert report_rows(ingest_folder_to(spark, lines, target, run_id="first")) == expected
     assert report_rows(ingest_folder_to(spark, lines, target, run_id="first")) == expected
-    assert rows_of(read_landed_records(spark, target)) == expected_landing
+    assert landed(target) == expected_landing
 
 
 def test_inbox_stream_equals_batch(spark, scratch):
@@ -113,13 +116,35 @@ def test_returns_stream_equals_batch(spark, scratch):
 
 def test_rerun_removes_stale_landing_partitions(spark, scratch):
     lines = lines_df(spark)
-    run = pb.run_folder(scratch, "first")
     # A stopped attempt left a partition that the complete run does not write.
-    stale = spark.createDataFrame(
-        [("inbox/b1", "books.csv", "books", 2, ["isbn"], ["1"])], LANDED_SCHEMA)
-    stale.write.partitionBy("table_name", "folder").parquet(os.path.join(run, "landing"))
+    stale = spark.createDataFrame([("1", "books.csv", 2, "first", "inbox/b1")],
+                                  "isbn string, _file string, _line long, _version string, _folder string")
+    stale.write.partitionBy("_version", "_folder").parquet(os.path.join(scratch, "landing/books"))
     ingest_folder_to(spark, lines, scratch, run_id="first")
-    assert read_landed_records(spark, scratch).where("table_name = 'books'").count() == 0
+    assert ld.read_table(spark, scratch, "books").count() == 0
+
+
+def test_a_later_ingest_leaves_other_folders_tables(spark, scratch):
+    lines = lines_df(spark)
+    ingest_folder_to(spark, lines.where("file_path like 'inbox/b1/%'"), scratch)
+    ingest_folder_to(spark, lines.where("file_path like 'inbox/b2/%'"), scratch)
+    assert ld.read_table(spark, scratch, "members").count() == 3
+    assert ld.read_table(spark, scratch, "return_status").count() == 5
+    newer = files_to_lines(spark, {"inbox/b1/members.csv": ["site,reg_date,member_address,member_name,member_id", "north,,x,Di,C9"]})
+    ingest_folder_to(spark, newer, scratch)
+    assert [(r.member_id, r.reg_date, r.site) for r in ld.read_table(spark, scratch, "members").collect()] == [("C9", None, "north")]
+
+
+def test_reject_logs_lie_beside_their_files(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(os.path.join(inbox, "b 1"))
+    for _ in range(2):  # a rerun replaces the log
+        with open(os.path.join(inbox, "b 1", "x%.csv"), "w") as file:
+            file.write('a,b\n1,2\nlone\n3,4\n"5,6\n7,8\n')
+        report = ingest_csv_folder(spark, inbox, os.path.join(scratch, "out")).first()
+        assert (report.status, report.n_loaded, report.n_rejected) == ("loaded", 3, 2)
+        with open(os.path.join(inbox, "b 1", "x%.errors.log")) as log:
+            assert log.read() == 'lone\n"5,6\n'
 
 
 def test_changed_input_or_budget_is_never_skipped(spark, scratch):
@@ -155,10 +180,11 @@ def test_landed_columns_follow_their_names(spark, scratch):
         "inbox/b3/branch.csv": ["contact_no,branch_id", "8,B3"]})
     ingest_folder_to(spark, lines, scratch)
     columns = ["branch_id", "manager_id", "branch_address", "contact_no"]
-    got = read_landed_table(spark, scratch, "branch", columns).select(columns)
+    got = ld.read_table(spark, scratch, "branch", columns).select(columns)
     assert sorted(map(tuple, got.collect())) == [
         ("B1", "M1", "here", None), ("B2", "M2", "", "7"), ("B3", None, None, "8")]
-    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan  # the records are not shuffled
 
 
 def delivery(batch, n_returns):

@@ -46,6 +46,48 @@ def key_uniqueness(df: DataFrame, table_name: str, key: str) -> DataFrame:
         "n_unique", "n_rows")
 
 
+def repeated_rows(df: DataFrame, table_name: str, key: str) -> DataFrame:
+    """Exact repeats of whole rows, apart from keys that different rows share.
+
+    Rows are counted by content before they meet by key, so neither a row nor a key
+    that repeats a great many times gathers in one task.
+    """
+    different = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    by_key = different.groupBy(F.col(key).alias("_key")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows"), F.count_if(F.col("n") > 1).alias("repeated"),
+        F.max("n").alias("copies"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return by_key.agg(
+        F.lit(table_name).alias("table_name"), total("n").alias("n_rows"), total("rows").alias("n_distinct_rows"),
+        total("repeated").alias("n_repeated_rows"), (total("n") - total("rows")).alias("n_surplus_rows"),
+        F.coalesce(F.max("copies"), F.lit(0)).alias("max_copies"),
+        F.count_if(F.col("_key").isNotNull() & (F.col("rows") > 1)).alias("n_conflicting_keys"))
+
+
+def shared_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every ordered pair of columns that have values in common, with how many.
+
+    All columns' values are counted in one pass and then meet by value.  A value has one
+    row per column that holds it, so its pairs are bounded by the number of columns.
+    Null, blank text and the word ``NULL`` are not values.
+    """
+    cells = union_all([df.select(F.lit(name).alias("table"), F.explode(F.map_from_arrays(
+        F.array(*map(F.lit, df.columns)), F.array(*df.columns))).alias("column", "value")) for name, df in tables.items()])
+    real = F.col("value").isNotNull() & (F.trim("value") != "") & (F.col("value") != "NULL")
+    values = cells.where(real).groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    sizes = values.groupBy("table", "column").agg(F.count(F.lit(1)).alias("n_values"), F.sum("n").alias("n_rows"))
+    holders = values.groupBy("value").agg(F.collect_list(F.struct("table", "column")).alias("holders")).where(F.size("holders") > 1)
+    pairs = (holders.select("holders", F.explode("holders").alias("child")).select("child", F.explode("holders").alias("parent"))
+             .where("child != parent").groupBy("child", "parent").agg(F.count(F.lit(1)).alias("n_found")))
+    side = lambda name: sizes.select(F.struct("table", "column").alias(name), F.col("n_values").alias(f"{name}_values"),
+                                     F.col("n_rows").alias(f"{name}_rows"))
+    return pairs.join(side("child"), "child").join(side("parent"), "parent").select(
+        F.col("child.table").alias("child_table"), F.col("child.column").alias("child_column"),
+        F.col("parent.table").alias("parent_table"), F.col("parent.column").alias("parent_column"),
+        F.col("child_values").alias("n_values"), "n_found", F.col("parent_values").alias("n_parent_values"),
+        F.col("parent_rows").alias("n_parent_rows"))
+
+
 def approx_key_uniqueness(df: DataFrame, table_name: str, key: str,
                           rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct keys with an exact row count."""

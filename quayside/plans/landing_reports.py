@@ -213,3 +213,14 @@ def returns_before_loan(spark: SparkSession, folder: str) -> DataFrame:
     return (joined.where(F.col("return_date") < F.col("issued_date"))
             .select("return_id", "issued_id", "issued_date", "return_date",
                     F.datediff("issued_date", "return_date").alias("days_early")))
+
+
+def duplicate_rows_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated rows per landing table, as a file loaded twice leaves them."""
+    tables = _landing(spark, folder)
+    return union_all([ig.repeated_rows(tables[s.name], s.name, s.key) for s in LIBRARY_TABLES])
+
+
+def discover_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Which landing columns refer to which others, declared or not, by their common values."""
+    return ig.shared_values(_landing(spark, folder))

@@ -258,3 +258,25 @@ RETURNS_BEFORE_LOAN_SQL = (
     f"(SELECT issued_id, min({date_sql(q('issued_date'))}) AS issued_date FROM issued_status "
     "WHERE issued_id IS NOT NULL GROUP BY issued_id) l ON l.issued_id = r.issued_id "
     "WHERE r.return_date < l.issued_date")
+
+
+def _repeats(s) -> str:
+    every = ", ".join(q(c) for c in LANDING_COLUMNS[s.name])
+    rows = f"(SELECT {every}, count(*) AS n FROM {q(s.name)} GROUP BY ALL)"
+    return (f"SELECT {_s(s.name)} AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows, count(*) AS n_distinct_rows, "
+            "count(*) FILTER (WHERE n > 1) AS n_repeated_rows, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS n_surplus_rows, "
+            f"coalesce(max(n), 0) AS max_copies, (SELECT count(*) FROM (SELECT {q(s.key)} FROM {rows} WHERE {q(s.key)} IS NOT NULL "
+            f"GROUP BY 1 HAVING count(*) > 1)) AS n_conflicting_keys FROM {rows}")
+
+
+DUPLICATE_ROWS_PROFILE_SQL = _union([_repeats(s) for s in LIBRARY_TABLES])
+
+_ALL_VALUES = _union([f"SELECT {_s(t)} AS t, {_s(c)} AS c, {q(c)} AS v, count(*) AS n FROM {q(t)} "
+                      f"WHERE trim({q(c)}, ' ') <> '' AND {q(c)} <> 'NULL' GROUP BY ALL"
+                      for t, columns in LANDING_COLUMNS.items() for c in columns])
+DISCOVER_REFERENCES_SQL = (
+    f"WITH found AS ({_ALL_VALUES}), sizes AS (SELECT t, c, count(*) AS n, CAST(sum(n) AS BIGINT) AS r FROM found GROUP BY ALL) "
+    "SELECT a.t AS child_table, a.c AS child_column, b.t AS parent_table, b.c AS parent_column, any_value(x.n) AS n_values, "
+    "count(*) AS n_found, any_value(y.n) AS n_parent_values, any_value(y.r) AS n_parent_rows FROM found a JOIN found b "
+    "ON a.v = b.v AND (a.t, a.c) <> (b.t, b.c) JOIN sizes x ON (x.t, x.c) = (a.t, a.c) JOIN sizes y ON (y.t, y.c) = (b.t, b.c) "
+    "GROUP BY a.t, a.c, b.t, b.c")

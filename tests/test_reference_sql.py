@@ -36,6 +36,8 @@ CASES = {
     "length_violations": (lr.length_violations, sql.LENGTH_VIOLATIONS_SQL),
     "preview_loans": (lr.preview_loans, sql.PREVIEW_LOANS_SQL),
     "returns_before_loan": (lr.returns_before_loan, sql.RETURNS_BEFORE_LOAN_SQL),
+    "duplicate_rows_profile": (lr.duplicate_rows_profile, sql.DUPLICATE_ROWS_PROFILE_SQL),
+    "discover_references": (lr.discover_references, sql.DISCOVER_REFERENCES_SQL),
     "decimal_cast_failures": (cr.decimal_cast_failures, sql.DECIMAL_CAST_FAILURES_SQL),
     "date_cast_failures": (cr.date_cast_failures, sql.DATE_CAST_FAILURES_SQL),
     "cast_failure_summary": (cr.cast_failure_summary, sql.CAST_FAILURE_SUMMARY_SQL),

@@ -103,3 +103,25 @@ def strict_iso_date(c: Column | str) -> Column:
             .when(parsed.isNotNull(), parsed)
             .otherwise(F.raise_error(F.concat(F.lit("strict date conversion failed: "),
                                               c)).cast("date")))
+
+
+def number_text(c: Column | str) -> Column:
+    """A double as text without an exponent, with a digit on each side of the point.
+
+    It has the fewest digits that read back as the same number: 15 always do for a
+    number that was written with as many, and few numbers need 17.  Infinite
+    numbers are ``inf`` and ``-inf``.
+    """
+    c = _col(c)
+    short = [F.format_string(f"%.{digits - 1}e", c) for digits in (15, 16)]
+    text = F.when(short[0].try_cast("double") == c, short[0]).when(short[1].try_cast("double") == c, short[1]).otherwise(c.cast("string"))
+    parts = F.regexp_extract_all(F.lower(text), F.lit(r"-?[0-9]+"), F.lit(0))  # whole digit, fraction, exponent
+    whole = F.replace(F.get(parts, F.lit(0)), F.lit("-"), F.lit(""))
+    digits = F.concat(whole, F.get(parts, F.lit(1)))
+    before = F.length(whole) + F.coalesce(F.get(parts, F.lit(2)).cast("int"), F.lit(0))
+    plain = (F.when(before <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -before), digits))
+             .otherwise(F.concat(F.rpad(F.substring(digits, F.lit(1), before), before, F.lit("0")), F.lit("."),
+                                 F.substring(digits, before + 1, F.length(digits)), F.lit("0"))))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return (F.when(F.isnan(c), "nan").when(F.abs(c) == float("inf"), F.concat(sign, F.lit("inf")))
+            .otherwise(F.concat(sign, F.regexp_replace(plain, r"(\.[0-9]+?)0+$", "$1"))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.casts import try_date, try_money
+from quayside.functions.casts import number_text, try_date, try_money
 from quayside.functions.names import dedupe_names, sanitize_name
 from quayside.spec import DATE, DECIMAL, ColumnSpec, TableSpec
 
@@ -34,15 +34,15 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def as_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Cast ``columns`` to text (null stays null); for numbers, go through
-    ``decimal`` first so large values are not written with an exponent."""
+    """Cast ``columns`` to text (null stays null).  Numbers are written without an
+    exponent, and so that they read back as the same number; whole ones without a point."""
     out = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if f.name in columns:
             if f.dataType.typeName() in ("double", "float"):
-                c = c.cast("decimal(38,10)").cast("string")
-                c = F.regexp_replace(F.regexp_replace(c, r"0+$", ""), r"\.$", "")
+                double = c.cast("double") if f.dataType.typeName() == "double" else c.cast("string").cast("double")
+                c = F.regexp_replace(number_text(double), r"\.0$", "")
             out.append(c.cast("string").alias(f.name))
         else:
             out.append(c)

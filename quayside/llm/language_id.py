@@ -3,6 +3,8 @@
 Each language gets a codeword of bits.  One binary classifier per bit, a difference of log trigram
 frequencies, says how surely a text belongs to the languages whose codeword has that bit set.  The
 language whose codeword has the least total loss wins; the runner-up shows how sure the choice is.
+A prediction rests on its own text alone, whatever rows lie beside it; ties go to the language first by name.
+Texts of any length count whole, and repeated rows count as often as they occur.
 
 A text that is null or has no letter is ``und`` with score 0.  Rows without a language are not
 learned from.  If nothing can be learned from, every text is ``und``.
@@ -35,12 +37,17 @@ class LanguageCodes(NamedTuple):
 
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket numbers of the byte trigrams of all texts in a row, and where each text's begin."""
+    """Bucket numbers of the byte trigrams of all texts in a row, and where each text's begin.
+
+    Each byte gives the trigram that ends in it; two spaces stand before every text.
+    """
     raw, offsets = text_bytes(texts)
     letters = _LETTER[raw]
-    codes = letters.copy()
-    codes[1:] += letters[:-1] * np.uint32(0x2F0B4C47)
-    codes[2:] += letters[:-2] * np.uint32(0x5BD1E995)
+    last, last_but_one = (np.concatenate([_LETTER[:n], letters[:-n]])[: len(letters)] for n in (1, 2))
+    starts = offsets[:-1][np.diff(offsets) > 0]
+    last[starts] = last_but_one[starts] = 32
+    last_but_one[starts[starts + 1 < len(letters)] + 1] = 32
+    codes = letters + last * np.uint32(0x2F0B4C47) + last_but_one * np.uint32(0x5BD1E995)
     codes ^= codes >> np.uint32(15)
     codes *= np.uint32(0x85EBCA6B)
     return (codes >> np.uint32(19)).astype(np.int32), offsets

@@ -2,7 +2,7 @@
 
 Each function takes the session and a folder of Parquet tables.  ``documents`` has ``doc_id``,
 ``text``, ``lang`` and ``source``.  Where a model is learned, the documents to learn from are told
-apart by the CRC-32 of ``doc_id`` as text, and ``held_out`` marks the others.
+apart by the CRC-32 of ``doc_id`` as text (null: empty), and ``held_out`` marks the others.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _remainder(divisor: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
 
 
 def _tokenizer(name: str) -> str:

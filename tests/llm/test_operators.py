@@ -75,6 +75,20 @@ def test_languages(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_a_text_has_the_same_language_in_any_company(spark):
+    rng = random.Random(8)
+    alphabets = {"xa": "abcdefg", "xb": "efghijk", "xc": "defghij"}
+    docs = spark.createDataFrame([(k, invented(rng, letters, 20), lang) for k, (lang, letters) in enumerate(list(alphabets.items()) * 20)],
+                                 "doc_id long, text string, lang string")
+    codes = language_id.fit(docs)
+    words = ["", "e", "fg", "é", None, "efg", *[invented(rng, "defghijk", rng.randint(1, 3)) for _ in range(40)]]
+    together = [{r.doc_id: tuple(r) for r in language_id.predict(frame(spark, words).coalesce(1).orderBy(order), codes).collect()}
+                for order in ("doc_id", "text")]
+    alone = {r.doc_id: tuple(r) for r in language_id.predict(frame(spark, words).repartition(60, "doc_id"), codes).collect()}
+    assert together[0] == together[1] == alone and len({r[1] for r in alone.values()}) > 2
+    assert language_id.predict(docs.limit(0), codes).count() == 0
+
+
 def test_best_fit_packs_tightly():
     placed = sharding.best_fit_decreasing({"a": 6, "b": 5, "c": 5, "d": 4, "e": 0}, 10)
     assert placed["a"] == placed["d"] and placed["b"] == placed["c"] and max(placed.values()) == 1

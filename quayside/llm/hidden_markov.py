@@ -2,15 +2,18 @@
 
 Hidden states take up what neighbouring words have in common, such as their language.  States emit
 symbols: each of the most frequent words is one, and all other words share a symbol with those that
-end alike.  Within such a class words have their share of the class's training count, and words
-never seen get the share that words seen once had.
-
-Every Baum-Welch pass reads all training documents; partitions sum their expected counts and only
-the model's own tables, of fixed size, come to the driver.  Word counts stay a distributed table:
+end alike.  Within such a class words have their share of the class's training count.  Words never seen
+get the share that words seen once had, divided by the number of words that the class still lacks, as
+estimated from those seen once and twice.
+
+States start at random.  The training documents are dealt into portions, and the model is estimated anew
+after each, from its counts and those before it, which fade; passes over all documents follow.  So every
+document takes part in finding the states, wherever it is stored.  Partitions sum their expected counts,
+and only the model's own tables, of fixed size, come to the driver.  Word counts stay a distributed table:
 tasks hold the ``TABLE_WORDS`` most frequent, and the other words of the texts are joined with it.
 
-Documents are sequences of lower-cased words and one end.  Null and empty texts are an end alone.
-Repeated rows are learned from and scored each.  Without training rows all words are unseen.
+Documents are sequences of lower-cased words and one end.  Null and empty texts are an end alone, and
+long ones count whole.  Repeated rows are learned from and scored each.  Without training rows all words are unseen.
 """
 
 from __future__ import annotations
@@ -24,17 +27,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.words import KeyTable, mix, slices, word_endings, word_hashes
-from quayside.session import ensure_checkpoint_dir
+from quayside.session import ensure_checkpoint_dir, work_folder
+from quayside.sources.tables import table_stage
 
 STATES = 8
 CLASSES = 1024
 #: Words that are symbols of their own; with the classes they fit 16 bits.
 SYMBOL_WORDS = 32_768
 TABLE_WORDS = 1 << 19
-PASSES = 2
-#: The first guess, before the passes over all documents, is fitted on so many sequences of at most so many tokens.
-FIRST_GUESS_ROWS, FIRST_GUESS_TOKENS = 1500, 1000
-STRETCH = 128  # tokens that are trained on together
+#: Portions of the first pass, passes over all documents after it, and what a portion leaves of earlier counts.
+PORTIONS, PASSES, KEPT = 16, 3, 0.7
+#: Long texts are trained on in stretches of so many tokens.  A stretch begins ``CONTEXT`` tokens early and ends
+#: as many late; these count for its neighbours.  That far away, a state no longer depends on what lies beyond.
+STRETCH, CONTEXT = 128, 16
 SMOOTHING = 0.1
 END = np.uint64(0)
 
@@ -45,6 +50,7 @@ class Vocabulary(NamedTuple):
     symbols: np.ndarray  # of each key: its own, or that of its class
     class_counts: np.ndarray
     class_once: np.ndarray
+    class_new: np.ndarray  # words that each class is expected to have beyond those seen
     tokens: int
     words: int
 
@@ -105,12 +111,13 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     own = np.union1d(own, np.flatnonzero(keys == END))
     symbols = (keys & np.uint64(CLASSES - 1)).astype(np.int64)
     symbols[own] = CLASSES + np.arange(len(own))
-    class_counts, once = np.zeros(CLASSES), np.zeros(CLASSES)
+    class_counts, once, twice = np.zeros(CLASSES), np.zeros(CLASSES), np.zeros(CLASSES)
     for row in counts.groupBy(_class_of(F.col("key")).alias("class")).agg(
-            F.sum("times").alias("times"), F.count(F.when(F.col("times") == 1, 1)).alias("once")).collect():
-        class_counts[row["class"]], once[row["class"]] = row["times"], row["once"]
+            F.sum("times").alias("times"), *[F.count_if(F.col("times") == n).alias(name) for n, name in ((1, "once"), (2, "twice"))]).collect():
+        class_counts[row["class"]], once[row["class"]], twice[row["class"]] = row["times"], row["once"], row["twice"]
     np.subtract.at(class_counts, (keys[own] & np.uint64(CLASSES - 1)).astype(np.int64), times[own])
-    return Vocabulary(keys, times, symbols, class_counts, np.minimum(once, class_counts), total[0] or 0, total[1])
+    new = np.maximum(once * (once - 1) / (2 * (twice + 1)), 1)
+    return Vocabulary(keys, times, symbols, class_counts, np.minimum(once, class_counts), new, total[0] or 0, total[1])
 
 
 def to_sequences(docs: DataFrame, words: Vocabulary) -> DataFrame:
@@ -144,13 +151,27 @@ def to_sequences(docs: DataFrame, words: Vocabulary) -> DataFrame:
                                 "n_known long, others array<long>")
 
 
+def _stretches(sequences: list[np.ndarray]) -> list[tuple[np.ndarray, int, int]]:
+    """Stretches of the sequences, longest first, each with the part of it that counts."""
+    out = []
+    for s in sequences:
+        for k in range(0, len(s), STRETCH):
+            begin = max(0, k - CONTEXT)
+            out.append((s[begin : k + STRETCH + CONTEXT], k - begin, min(k + STRETCH, len(s)) - begin))
+    return sorted(out, key=lambda stretch: -len(stretch[0]))
+
+
 def expected_counts(sequences: list[np.ndarray], model: Model) -> Model:
-    """Expected starts, moves and emissions of the sequences, cut into stretches, under the model."""
+    """Expected starts, moves and emissions of the sequences under the model."""
     states = len(model.start)
     starts, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros_like(model.emits, dtype=np.float64)
-    stretches = sorted((s[k : k + STRETCH] for s in sequences for k in range(0, len(s), STRETCH)), key=len, reverse=True)
+    stretches = _stretches(sequences)
     for at in range(0, len(stretches), 2048):
-        group = stretches[at : at + 2048]
+        group, from_, to = zip(*stretches[at : at + 2048])
+        place = np.arange(len(group[0]))[:, None]
+        counted = (place >= from_) & (place < to)
+        whole = np.array(from_) == 0  # these begin where their texts do
+        begin = np.where(whole[:, None], model.start, 1 / states).astype(np.float32)
         sizes = np.array([len(s) for s in group])
         open_ = [int(np.count_nonzero(sizes > t)) for t in range(sizes[0])]  # stretches that have a token t
         tokens = np.zeros((sizes[0], len(group)), np.int64)
@@ -160,7 +181,7 @@ def expected_counts(sequences: list[np.ndarray], model: Model) -> Model:
         scale = np.ones((sizes[0], len(group), 1), np.float32)
         emitted = model.emits[tokens]
         for t, n in enumerate(open_):
-            now = (forward[t - 1, :n] @ model.moves if t else model.start) * emitted[t, :n]
+            now = (forward[t - 1, :n] @ model.moves if t else begin) * emitted[t, :n]
             scale[t, :n] = np.maximum(now.sum(1, keepdims=True), 1e-30)
             forward[t, :n] = now / scale[t, :n]
         backward = np.ones((len(group), states), np.float32)
@@ -168,13 +189,12 @@ def expected_counts(sequences: list[np.ndarray], model: Model) -> Model:
             n = open_[t]
             seen = emitted[t, :n] * backward[:n] / scale[t, :n]
             if t:
-                moves += forward[t - 1, :n].T @ seen
+                moves += forward[t - 1, :n].T @ (seen * counted[t, :n, None])
             forward[t, :n] *= backward[:n]
             backward[:n] = seen @ model.moves.T
-        starts += forward[0].sum(0)
-        filled = np.arange(sizes[0])[:, None] < sizes
+        starts += forward[0, whole].sum(0)
         for state in range(states):
-            emits[:, state] += np.bincount(tokens[filled], forward[filled, state], minlength=len(emits))
+            emits[:, state] += np.bincount(tokens[counted], forward[counted, state], minlength=len(emits))
     return Model(starts, moves * model.moves, emits)
 
 
@@ -191,18 +211,15 @@ def _unpack(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x, "<u2") for x in column.to_pylist()]
 
 
-def first_guess(sequences: list[np.ndarray], symbols: int) -> Model:
-    """States that differ at random, drawn apart by passes over a bounded sample."""
+def random_model(symbols: int) -> Model:
+    """States that differ at random and seldom change."""
     random = np.random.default_rng(7)
     moves = np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * 0.9
-    model = estimate(Model(np.ones(STATES), moves * 1e3, random.gamma(1.0, size=(symbols, STATES))))
-    for _ in range(15):
-        model = estimate(expected_counts(sequences, model))
-    return model
+    return estimate(Model(np.ones(STATES), moves * 1e3, random.gamma(1.0, size=(symbols, STATES))))
 
 
-def baum_welch_pass(sequences: DataFrame, model: Model) -> Model:
-    """One pass over all sequences; each partition sums its own expected counts."""
+def gather_counts(sequences: DataFrame, model: Model) -> Model:
+    """The expected counts of all sequences; each partition sums its own."""
     states, symbols = len(model.start), len(model.emits)
     sums = [f"s{k}" for k in range(states)]
 
@@ -219,7 +236,19 @@ def baum_welch_pass(sequences: DataFrame, model: Model) -> Model:
     table = counted.groupBy("row").agg(*[F.sum(s).alias(s) for s in sums]).toArrow()
     total = np.zeros((symbols + states + 1, states))
     total[table.column("row").to_numpy()] = np.stack([table.column(s).to_numpy() for s in sums], axis=1)
-    return estimate(Model(total[-1], total[symbols:-1], total[:symbols]))
+    return Model(total[-1], total[symbols:-1], total[:symbols])
+
+
+def train(sequences: DataFrame, symbols: int) -> Model:
+    """A model of all sequences (``symbols`` and ``portion``)."""
+    model, counts = random_model(symbols), None
+    for portion in range(PORTIONS):
+        new = gather_counts(sequences.filter(F.col("portion") == portion), model)
+        counts = new if counts is None else Model(*(KEPT * old + x for old, x in zip(counts, new)))
+        model = estimate(counts)
+    for _ in range(PASSES):
+        model = estimate(gather_counts(sequences, model))
+    return model
 
 
 def log_likelihood(sequences: list[np.ndarray], model: Model) -> np.ndarray:
@@ -262,29 +291,28 @@ def train_and_score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text
     ``score`` is the model's log10 probability of the text and ``base_score`` that of independent words.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    stage = table_stage(work_folder(docs.sparkSession, "hidden-markov"))
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     counts = count_words(docs.filter("learn")).checkpoint()
     words = vocabulary(counts)
-    sequences = to_sequences(docs, words).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    training = sequences.filter("learn")
-    sample = [np.frombuffer(r["symbols"], "<u2")[:FIRST_GUESS_TOKENS] for r in training.select(
-        F.substring("symbols", 1, 2 * FIRST_GUESS_TOKENS).alias("symbols")).limit(FIRST_GUESS_ROWS).collect()]
-    model = first_guess(sample, CLASSES + int(max(words.symbols.max(initial=0) - CLASSES + 1, 1)))
-    for _ in range(PASSES if sample else 0):
-        model = baum_welch_pass(training, model)
-
+    sequences = to_sequences(docs, words).withColumn("row", F.monotonically_increasing_id())
+    # Sorted by portion, so that a portion's scan passes over the others' pages.
+    sequences = stage("sequences", sequences.withColumn("portion", F.pmod(F.xxhash64("row"), F.lit(PORTIONS)).cast("int"))
+                      .sortWithinPartitions("portion"))
+    model = train(sequences.filter("learn"), CLASSES + int(max(words.symbols.max(initial=0) - CLASSES + 1, 1)))
     classes = docs.sparkSession.createDataFrame(
-        [(k, float(u), float(n)) for k, (u, n) in enumerate(zip(words.unseen(), words.class_counts))], "class long, unseen double, class_times double")
+        [(k, float(u), float(n), float(m)) for k, (u, n, m) in enumerate(zip(words.unseen(), words.class_counts, words.class_new))],
+        "class long, unseen double, class_times double, new_words double")
     others = sequences.select("row", F.explode("others").alias("key"))
     rare = others.join(counts, "key", "left").withColumn("class", _class_of(F.col("key"))).join(F.broadcast(classes), "class")
     times = F.coalesce("times", F.lit(0))
     rare = rare.groupBy("row").agg(
         F.sum(F.log10((times + SMOOTHING) / (words.tokens + SMOOTHING * (words.words + 1)))).alias("rare_base"),
-        F.sum(F.when(F.col("times").isNull(), F.log10("unseen"))
+        F.sum(F.when(F.col("times").isNull(), F.log10(F.col("unseen") / F.col("new_words")))
               .otherwise(F.log10((1 - F.col("unseen")) * times / F.col("class_times")))).alias("rare_within"),
         F.count("times").alias("rare_known"))
     zero = F.lit(0)
-    return score_sequences(sequences.drop("others", "learn"), model).join(rare, "row", "left").select(
+    return score_sequences(sequences.drop("others", "learn", "portion"), model).join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", zero)).alias("n_known"),
         F.lit(words.tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("rare_base", zero)).alias("base_score"),
         (F.col("path") + F.col("within") + F.coalesce("rare_within", zero)).alias("score"))

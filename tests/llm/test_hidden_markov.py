@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import hidden_markov as hm
 from quayside.llm.words import word_endings, word_hashes
@@ -61,7 +62,39 @@ def test_counts_and_base_score(spark, monkeypatch, table):
 
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    from pyspark.sql import functions as F
-
     assert [r.n_known for r in hm.train_and_score(docs, F.lit(False)).collect()] == [0]
     assert hm.train_and_score(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_long_texts_count_every_move_once():
+    random = np.random.default_rng(3)
+    model = hm.estimate(hm.Model(random.random(3), random.random((3, 3)) + np.eye(3), random.random((6, 3))))
+    sequences = [random.integers(0, 6, n) for n in (1, 127, 128, 129, 700)]
+    counts = hm.expected_counts(sequences, model)
+    assert counts.start.sum() == pytest.approx(5, rel=1e-4)
+    assert counts.moves.sum() == pytest.approx(sum(len(s) - 1 for s in sequences), rel=1e-4)
+    assert counts.emits.sum(1) == pytest.approx(np.bincount(np.concatenate(sequences), minlength=6), rel=1e-4)
+
+
+def test_shares_of_words_sum_to_one(spark):
+    texts = [f"{a}{b} some other words {b}ing" for a in "abcdefgh" for b in ("ab", "cd", "ef")] * 2 + ["lone", "once ab"]
+    counts = hm.count_words(spark.createDataFrame([(t,) for t in texts], "text string"))
+    words = hm.vocabulary(counts)
+    classed = words.symbols < hm.CLASSES
+    seen = np.bincount(words.symbols[classed], words.counts[classed], hm.CLASSES) / np.maximum(words.class_counts, 1)
+    held = words.class_counts > 0
+    total = (1 - words.unseen()) * seen + words.class_new * (words.unseen() / words.class_new)
+    assert total[held] == pytest.approx(np.ones(held.sum()))
+
+
+def test_real_words_beat_unseen_words_and_random_letters(spark):
+    random = np.random.default_rng(4)
+    vocabularies = [["".join(random.choice(list(letters), 5)) for _ in range(60)] for letters in ("abcdefgh", "mnopqrst")]
+    text = lambda k: " ".join(random.choice(vocabularies[k % 2], 60))
+    letters = lambda: " ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(60))
+    rows = [(k, text(k), k < 300) for k in range(400)] + [(k, letters(), False) for k in range(400, 450)]
+    got = {r.doc_id: r for r in hm.train_and_score(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn")).collect()}
+    mean = lambda ids, column: np.mean([getattr(got[k], column) for k in ids])
+    held_out, junk = range(300, 400), range(400, 450)
+    assert mean(held_out, "score") > mean(held_out, "base_score") + 10  # each text keeps to one half of the words
+    assert mean(junk, "score") < mean(held_out, "score") - 60

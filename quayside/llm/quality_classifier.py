@@ -5,8 +5,10 @@ text is compressed with both; the difference of the sizes, relative to their sum
 probability through a logistic curve fitted on labelled texts that the dictionaries have not seen.
 
 Dictionaries hold a few hundred kilobytes, so they are built from a bounded sample of labelled
-rows: ``PER_LABEL`` rows of each label, each of at most ``SAMPLE_CHARS`` characters.  Every text is
-scored whole.  Null and empty texts score as texts that compress alike with either dictionary.  If
+rows: ``PER_LABEL`` rows of each label, and of a long text one passage of ``SAMPLE_CHARS`` characters
+from anywhere in it.  The sample has both labels alike often, so the curve is moved to their shares among
+all labelled rows: a score means the same however large the table is.  Every text is scored whole, and
+repeated rows score alike.  An empty table gives an empty result.  Null and empty texts score as texts that compress alike with either dictionary.  If
 one label is missing, or its texts are too few or too alike for a dictionary, all scores are the
 share of good labels.
 """
@@ -34,17 +36,24 @@ class CompressionClassifier(NamedTuple):
 
 
 def sample(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> list[tuple[str, int]]:
-    """``(text, label)`` of at most ``per_label`` rows for each label, chosen by hash of ``doc_id``.
+    """``(text, label)`` of at most ``per_label`` rows for each label, rows and passages chosen by hash of ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1).
     """
     chosen = [labels.filter(F.col("label") == label).select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
               for label in (0, 1)]
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = rows.filter(F.char_length("text").between(1, SAMPLE_CHARS))
+    passages = F.ceil(F.char_length("text") / SAMPLE_CHARS)
+    begin = F.pmod(F.xxhash64("doc_id", F.lit("passage")), passages) * SAMPLE_CHARS + 1
+    rows = rows.filter("text != ''").select(F.substring("text", begin.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"), "label")
     return sorted((r["text"], r["label"]) for r in rows.collect())
 
 
+def good_share(labels: DataFrame) -> float | None:
+    """The share of good labels among all rows of ``labels``; None without any."""
+    return labels.agg(F.avg("label")).first()[0]
+
+
 def _compressors(model: CompressionClassifier):
     import zstandard
 
@@ -65,12 +74,20 @@ def _features(texts: list[str | None], compressors) -> np.ndarray:
     return rows
 
 
-def fit(labelled: list[tuple[str, int]]) -> CompressionClassifier:
-    """Dictionaries from half of the sample, the curve from the other half."""
+def _odds(share: float) -> float:
+    return float(np.log((share + 1e-3) / (1 - share + 1e-3)))
+
+
+def fit(labelled: list[tuple[str, int]], share: float | None = None) -> CompressionClassifier:
+    """Dictionaries from half of the sample, the curve from the other half.
+
+    ``share`` is that of good labels among all labelled rows, by default the sample's own.
+    """
     import zstandard
 
-    share = np.mean([label for _, label in labelled]) if labelled else 0.5
-    constant = CompressionClassifier(b"", b"", (float(np.log((share + 1e-3) / (1 - share + 1e-3))), 0.0, 0.0))
+    if share is None:
+        share = np.mean([label for _, label in labelled]) if labelled else 0.5
+    constant = CompressionClassifier(b"", b"", (_odds(share), 0.0, 0.0))
     halves = labelled[::2], labelled[1::2]
     try:
         good, bad = (zstandard.train_dictionary(DICTIONARY_BYTES, [t.encode() for t, label in halves[0] if label == wanted]).as_bytes()
@@ -85,6 +102,7 @@ def fit(labelled: list[tuple[str, int]]) -> CompressionClassifier:
     for _ in range(50):  # Newton steps of a logistic regression with a small penalty
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w += np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(3), x.T @ (y - p) - 0.1 * w)
+    w[0] += _odds(share) - _odds(y.mean())
     return CompressionClassifier(good, bad, tuple(map(float, w)))
 
 

@@ -4,8 +4,12 @@ Every measure is a ratio of counts taken from the words, symbols and lines of th
 text passes when each measure lies within its rule's bounds.  The projection uses built-in
 functions only and needs no shuffle.
 
+The rule on stop words holds for texts in ``STOP_WORD_LANGUAGES`` and for those whose language isn't given;
+texts in other languages may have none of these words.
+
 A null text counts as empty: no words, so it fails the base rule.  Rows are judged one by one,
-repeated rows alike; an empty table gives an empty result.
+repeated rows alike; an empty table gives an empty result.  A long text is judged whole, which takes
+some hundred bytes of memory for each of its words.
 """
 
 from __future__ import annotations
@@ -22,7 +26,8 @@ WINDOW_WORDS = 8  # a power of two
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-#: Frequent short words of English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ["en", "de", "fr", "es"]
+#: Frequent short words of these languages.
 STOP_WORDS = [
     "the", "of", "and", "to", "in", "a", "is", "that", "it", "for", "on", "was", "with", "as", "be", "by", "this", "are",
     "der", "die", "und", "das", "den", "von", "zu", "mit", "ist", "des", "ein", "eine", "nicht", "sich", "auf",
@@ -96,7 +101,7 @@ def measure(text: Column) -> Column:
                 F.size(kept).cast("long").alias("n_lines"),
                 (F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"))).alias("lines"),
             _repeated_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))).alias("n_stop_words"),
+            F.size(F.filter(words, lambda word: F.lower(word).isin(STOP_WORDS))).alias("n_stop_words"),
             (F.char_length(text) - F.char_length(F.replace(text, F.lit("!!"), F.lit("!")))).alias("n_exclaimed"))
 
     return _bind(F.array_remove(F.split(text, WHITE_SPACE + "+"), ""), counts)
@@ -113,18 +118,24 @@ def _ratios(m: Column) -> dict[str, Column]:
     }
 
 
-def _passes(m: Column, rules: list[Rule]) -> Column:
+def _passes(m: Column, rules: list[Rule], language: Column | None) -> Column:
     ratios, verdict = _ratios(m), F.lit(True)
     for rule in rules:
-        if rule.low is not None:
+        if rule.measure == "stop_word_share" and language is not None:
+            covered = F.coalesce(F.lower(F.substring(language, 1, 2)).isin(STOP_WORD_LANGUAGES), F.lit(True))
+            verdict = verdict & (~covered | (ratios[rule.measure] >= rule.low))
+        elif rule.low is not None:
             verdict = verdict & (ratios[rule.measure] >= rule.low)
         if rule.high is not None:
             verdict = verdict & (ratios[rule.measure] <= rule.high)
     return verdict
 
 
-def judge(text: Column, rules: list[Rule] | None = None) -> Column:
-    """A struct of the counts, the ratios, ``base_failed`` and ``kept`` for a text column."""
+def judge(text: Column, rules: list[Rule] | None = None, language: Column | None = None) -> Column:
+    """A struct of the counts, the ratios, ``base_failed`` and ``kept`` for a text column.
+
+    ``language`` is the text's language code, if known.
+    """
     rules = RULES if rules is None else rules
 
     def verdict(m: Column) -> Column:
@@ -133,11 +144,13 @@ def judge(text: Column, rules: list[Rule] | None = None) -> Column:
             *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols")],
             m["lines"]["n_dup_lines"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
             *[ratio.alias(name) for name, ratio in _ratios(m).items()],
-            failed.alias("base_failed"), (~failed & _passes(m, rules)).alias("kept"))
+            failed.alias("base_failed"), (~failed & _passes(m, rules, language)).alias("kept"))
 
     return _bind(measure(text), verdict)
 
 
-def quality_report(docs: DataFrame, rules: list[Rule] | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def quality_report(docs: DataFrame, rules: list[Rule] | None = None, doc_id: str = "doc_id", text: str = "text",
+                   language: str | None = None) -> DataFrame:
     """One row per document: its counts, its ratios, ``base_failed`` and ``kept``."""
-    return docs.select(F.col(doc_id).alias("doc_id"), judge(F.col(text), rules).alias("verdict")).select("doc_id", "verdict.*")
+    known = F.col(language) if language else None
+    return docs.select(F.col(doc_id).alias("doc_id"), judge(F.col(text), rules, known).alias("verdict")).select("doc_id", "verdict.*")

@@ -52,7 +52,7 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, ratios and verdict of the quality rules for every document."""
-    return quality_rules.quality_report(_documents(spark, folder))
+    return quality_rules.quality_report(_documents(spark, folder), language="lang")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from four fifths of the labels."""
     docs = _documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    model = quality_classifier.fit(quality_classifier.sample(docs, labels.filter(_remainder(5) != 0)))
+    known = labels.filter((_remainder(5) != 0) & F.col("label").isNotNull())
+    model = quality_classifier.fit(quality_classifier.sample(docs, known), quality_classifier.good_share(known))
     return quality_classifier.score(docs, model).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 

@@ -62,6 +62,16 @@ def test_quality_counts(spark):
         assert r.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_stop_words_are_asked_for_in_their_languages_only(spark):
+    polish = "Zielony pociąg wjechał powoli na stację, gdzie czekali dawni przyjaciele mojego ojca oraz ich psy, zmoknięte, głodne, lecz wesołe jak zawsze."
+    shouted = " ".join(invented(random.Random(k), "abcdefg", 5) + " THE" for k in range(8))
+    rows = [(0, polish, "pl"), (1, polish, "de"), (2, polish, None), (3, shouted, "en"), (4, None, "pl")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in quality_rules.quality_report(docs, language="lang").collect()}
+    assert kept == {0: True, 1: False, 2: False, 3: True, 4: False}
+    assert quality_rules.quality_report(docs.limit(0)).count() == 0
+
+
 def test_languages(spark):
     rng = random.Random(2)
     alphabets = {"xa": "abcdefg", "xb": "efghijk", "xc": "klmnopq"}
@@ -158,6 +168,20 @@ def test_quality_classifier_on_held_out_texts(spark):
     assert quality_classifier.score(frame(spark, ODD), unfit).filter("score > 0.9").count() == len(ODD)
 
 
+def test_scores_follow_the_share_of_good_labels(spark):
+    rng = random.Random(9)
+    text = lambda good: " ".join(invented(rng, "abcdefgh" if rng.random() < (0.6 if good else 0.4) else "klmnopqr", 1) for _ in range(40))
+    rows = [(k, text(k % 10 < 8), int(k % 10 < 8)) for k in range(3000)] + [(5000, invented(rng, "abcdefgh", 9000), 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    sampled = quality_classifier.sample(docs, docs.select("doc_id", "label"), per_label=300)
+    assert Counter(label for _, label in sampled) == {0: 300, 1: 300}
+    model = quality_classifier.fit(sampled, quality_classifier.good_share(docs))
+    mean = quality_classifier.score(docs, model).agg({"score": "avg"}).first()[0]
+    assert abs(mean - 0.8) < 0.06
+    (passage, label), = quality_classifier.sample(docs, docs.filter("doc_id = 5000").select("doc_id", "label"))
+    assert label == 1 and 0 < len(passage) <= 20_000 < len(rows[-1][1]) and passage in rows[-1][1]
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(7)
     items = [f"{invented(rng, 'abcdefgh', rng.choice([12, 40, 200]))}. {invented(rng, 'abcdefgh', 4)}." for _ in range(30)]

@@ -25,7 +25,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, numbered."""
-    return docs.filter(quality_rules.judge(F.col("text"))["kept"]).withColumn("row", F.monotonically_increasing_id())
+    return docs.filter(quality_rules.judge(F.col("text"), language=F.col("lang"))["kept"]).withColumn("row", F.monotonically_increasing_id())
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,27 +4,29 @@ Groups (documents that must stay together) are sorted by size, and each enters t
 the least room that still holds it; a new shard opens when none does.  Open shards are kept in a
 balanced tree by their room.
 
-A corpus has more groups than one process can sort, so small groups are first tied into a fixed
-number of bundles by their hash.  Only groups above a set share of a shard are packed singly, and
-there can be few of those.  What the driver packs is therefore bounded whatever the corpus's size.
-
-Null texts count as empty and have size 1.  Repeated rows are packed each.  An empty table gives
-an empty result.  A group larger than an even share sets the capacity.
+Groups of one size are interchangeable, and a shard that is the tightest for one of them stays the
+tightest until it is too full for the next.  So the driver packs only how many groups there are of
+each size, and learns which places of a size lie in which shard; Spark numbers the groups within
+their size and looks their places up.  Different sizes are few: ``d`` of them take at least
+``d * d / 2`` bytes of text together.
+
+Null texts count as empty and have size 1.  Repeated rows and equal texts are one group.  Groups of
+equal size are placed in the order of their hash, rows within a shard by ``doc_id`` and then text.  An
+empty table gives an empty result.  With a number of shards, a group larger than an even share sets
+the capacity; with a given capacity, a larger group is an error.
 """
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import ensure_checkpoint_dir
-
-#: Bundles of small groups for each shard; a group over one part in so many of a shard is packed singly.
-BUNDLES_PER_SHARD = 512
-#: Parts in which the rows of each shard are numbered.
-NUMBERING_BLOCKS = 1024
+from quayside.llm.numbering import numbered
+from quayside.session import ensure_checkpoint_dir, work_folder
+from quayside.sources.tables import table_stage
 
 
 class RoomTree:
@@ -69,73 +71,73 @@ class RoomTree:
         return [more[0], more[1], self._join(less, more[2]), more[3]]
 
 
-def best_fit_decreasing(sizes: dict, capacity: int) -> dict:
-    """The shard number, from 0, of each key in ``sizes``.  A size over ``capacity`` is an error."""
-    rooms, shards, placed = RoomTree(), 0, {}
-    for key, size in sorted(sizes.items(), key=lambda item: (-item[1], repr(item[0]))):
+def best_fit_decreasing(groups: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
+    """Runs ``(size, first, last, shard)`` of the places that groups of each size take.
+
+    ``groups`` has the number of groups of each size.  Places count from 0 within a size, shards
+    from 0.  A size over ``capacity`` is an error.
+    """
+    rooms, shards, runs = RoomTree(), 0, []
+    for size, number in sorted(groups.items(), reverse=True):
         if size > capacity:
             raise ValueError(f"a group of size {size} does not fit a shard of {capacity}")
-        found = rooms.take_tightest(size)
-        if found is None:
-            found, shards = (capacity, shards), shards + 1
-        room, placed[key] = found
-        rooms.add(room - size, placed[key])
-    return placed
-
-
-def even_shards(sizes: dict, shards: int) -> dict:
+        placed = 0
+        while placed < number:
+            found = rooms.take_tightest(size)
+            if found is None:
+                found, shards = (capacity, shards), shards + 1
+            room, shard = found
+            entering = min(number - placed, room // size if size else number)
+            runs.append((size, placed, placed + entering - 1, shard))
+            placed += entering
+            rooms.add(room - entering * size, shard)
+    return runs
+
+
+def even_shards(groups: dict[int, int], shards: int) -> list[tuple[int, int, int, int]]:
     """Best fit at the least capacity found for which ``shards`` suffice, so that they fill evenly."""
-    total = sum(sizes.values())
-    least = max([-(-total // shards), *sizes.values()])
+    total = sum(size * number for size, number in groups.items())
+    least = max([-(-total // shards), *groups])
     slack = 0
     while True:
-        placed = best_fit_decreasing(sizes, least + slack)
-        if max(placed.values(), default=0) < shards:
-            return placed
+        runs = best_fit_decreasing(groups, least + slack)
+        if all(shard < shards for *_, shard in runs):
+            return runs
         slack = max(2 * slack, total // (shards * 4096), 1)
 
 
-def _keys(group: Column, bundles: int) -> Column:
-    return F.pmod(group, F.lit(bundles)).cast("long")
+def assign_shards(rows: DataFrame, shards: int | None = None, capacity: int | None = None) -> DataFrame:
+    """``rows`` (with ``group`` long and ``size`` long) with ``shard``; equal groups share a shard.
 
-
-def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
-    """``rows`` (with ``group`` long and ``size`` long) with ``shard``; equal groups share a shard."""
-    bundles = shards * BUNDLES_PER_SHARD
-    groups = rows.groupBy("group").agg(F.sum("size").alias("size"))
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    single = F.col("size") * bundles > total  # fewer than ``bundles`` groups can be this large
-    items = groups.groupBy(F.when(single, F.col("group")).alias("group"),
-                           F.when(~single, _keys(F.col("group"), bundles)).alias("bundle")).agg(F.sum("size").alias("size"))
-    placed = even_shards({(r["group"], r["bundle"]): r["size"] for r in items.collect()}, shards)
+    Either ``shards`` of nearly equal size are filled, or as few as best fit finds for ``capacity``.
+    """
+    if (shards is None) == (capacity is None):
+        raise ValueError("give either a number of shards or a capacity")
     session = rows.sparkSession
-    alone = session.createDataFrame([(g, s) for (g, b), s in placed.items() if b is None], "group long, own_shard int")
-    tied = session.createDataFrame([(b, s) for (g, b), s in placed.items() if b is not None], "bundle long, bundle_shard int")
-    return (rows.withColumn("bundle", _keys(F.col("group"), bundles))
-            .join(F.broadcast(alone), "group", "left").join(F.broadcast(tied), "bundle", "left")
-            .withColumn("shard", F.coalesce("own_shard", "bundle_shard")).drop("bundle", "own_shard", "bundle_shard"))
-
-
-def number_slots(rows: DataFrame, order: list[str]) -> DataFrame:
-    """``rows`` (with ``shard``) with ``slot``, numbered from 0 without gaps within each shard.
-
-    Rows are numbered in blocks, which start where the blocks before them end.
+    groups = rows.groupBy("group").agg(F.sum("size").alias("group_size"))
+    groups = numbered(groups, ["group"], table_stage(work_folder(session, "sharding")), "groups", "group_size")
+    sizes = groups.groupBy("group_size").count().toArrow()
+    counts = dict(zip(*(column.to_pylist() for column in sizes.columns)))
+    runs = best_fit_decreasing(counts, capacity) if shards is None else even_shards(counts, shards)
+    columns = list(zip(*runs)) or [()] * 4
+    places = session.createDataFrame(pa.table({
+        "group_size": pa.array(columns[0], pa.int64()), "first": pa.array(columns[1], pa.int64()),
+        "last": pa.array(columns[2], pa.int64()), "shard": pa.array(columns[3], pa.int32())}))
+    placed = groups.join(places, "group_size").filter(F.col("index").between(F.col("first"), F.col("last")))
+    return rows.join(placed.select("group", "shard"), "group")
+
+
+def shard_documents(docs: DataFrame, shards: int | None = None, capacity: int | None = None,
+                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, size, text_crc32, shard, slot``: equal texts share a shard, and slots count its rows from 0.
+
+    Give a number of ``shards``, which then hold nearly equal bytes, or a ``capacity`` in bytes, for which few are opened.
     """
-    rows = rows.withColumn("block", F.pmod(F.xxhash64(*order), F.lit(NUMBERING_BLOCKS)))
-    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("shard", "block").count().select(
-        "shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy("shard", "block").orderBy(*order)
-    return (rows.withColumn("place", F.row_number().over(within) - 1).join(F.broadcast(starts), ["shard", "block"])
-            .withColumn("slot", F.col("start") + F.col("place")).drop("block", "start", "place"))
-
-
-def shard_documents(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot``: equal texts share a shard and shards hold nearly equal bytes."""
-    ensure_checkpoint_dir(docs.sparkSession)
+    session = docs.sparkSession
+    ensure_checkpoint_dir(session)
     content = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(doc_id).alias("doc_id"), (F.octet_length(content) + 1).cast("long").alias("size"),
                        F.crc32(content.cast("binary")).alias("text_crc32"), F.xxhash64(content).alias("group"))
-    rows = rows.checkpoint()  # the texts are read once
-    return number_slots(assign_shards(rows, shards), ["doc_id", "text_crc32"]).select(
-        "doc_id", "size", "text_crc32", "shard", "slot")
+    rows = assign_shards(rows.checkpoint(), shards, capacity).drop("group").checkpoint()  # the texts are read once
+    slots = numbered(rows, ["doc_id", "text_crc32"], table_stage(work_folder(session, "sharding")), "slots", "shard")
+    return slots.select("doc_id", "size", "text_crc32", "shard", F.col("index").alias("slot"))

@@ -99,18 +99,30 @@ def test_a_text_has_the_same_language_in_any_company(spark):
     assert language_id.predict(docs.limit(0), codes).count() == 0
 
 
+def plain_best_fit(sizes, capacity):
+    """The groups' sizes in each shard, by looking at every open shard for every group."""
+    shards = []
+    for size in sorted(sizes, reverse=True):
+        fitting = [s for s in shards if sum(s) + size <= capacity]
+        if fitting:
+            max(fitting, key=sum).append(size)
+        else:
+            shards.append([size])
+    return sorted(sorted(s) for s in shards)
+
+
 def test_best_fit_packs_tightly():
-    placed = sharding.best_fit_decreasing({"a": 6, "b": 5, "c": 5, "d": 4, "e": 0}, 10)
-    assert placed["a"] == placed["d"] and placed["b"] == placed["c"] and max(placed.values()) == 1
+    runs = sharding.best_fit_decreasing({6: 1, 5: 2, 4: 1, 0: 3}, 10)
+    assert {(size, shard) for size, _, _, shard in runs if size} == {(6, 0), (4, 0), (5, 1)}
     with pytest.raises(ValueError):
-        sharding.best_fit_decreasing({"a": 11}, 10)
+        sharding.best_fit_decreasing({11: 1}, 10)
     rng = random.Random(3)
-    sizes = {k: rng.randint(1, 60) for k in range(400)}
-    shards = sharding.best_fit_decreasing(sizes, 100)
-    totals = Counter()
-    for key, shard in shards.items():
-        totals[shard] += sizes[key]
-    assert max(totals.values()) <= 100 and len(totals) <= 1.03 * sum(sizes.values()) / 100 + 1
+    for most in (3, 20, 60, 100):
+        sizes = [rng.randint(1, most) for _ in range(400)]
+        shards = {}
+        for size, first, last, shard in sharding.best_fit_decreasing(Counter(sizes), 100):
+            shards.setdefault(shard, []).extend([size] * (last - first + 1))
+        assert sorted(sorted(s) for s in shards.values()) == plain_best_fit(sizes, 100)
 
 
 def test_shards_are_even_and_keep_equal_texts(spark):
@@ -127,6 +139,21 @@ def test_shards_are_even_and_keep_equal_texts(spark):
     assert sharding.shard_documents(frame(spark, texts).limit(0), 4).count() == 0
 
 
+def test_shards_of_a_given_capacity_equal_plain_best_fit(spark):
+    rng = random.Random(8)
+    texts = [None, "", *[invented(rng, "abc", rng.randint(1, 40)) for _ in range(200)], *["same text"] * 30]
+    groups = Counter()
+    for text in texts:
+        groups[text or ""] += len(text or "") + 1
+    shards = {}
+    for r in sharding.shard_documents(frame(spark, texts), capacity=500).collect():
+        held = shards.setdefault(r.shard, {})
+        held[texts[r.doc_id] or ""] = held.get(texts[r.doc_id] or "", 0) + r.size
+    assert sorted(sorted(s.values()) for s in shards.values()) == plain_best_fit(groups.values(), 500)
+    with pytest.raises(ValueError):
+        sharding.shard_documents(frame(spark, texts), 4, 500)
+
+
 def test_license_notices(spark):
     rng = random.Random(5)
     filler = invented(rng, "abcdef", 50)

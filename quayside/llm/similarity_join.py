@@ -1,6 +1,6 @@
 """Joins documents whose word n-gram sets are similar by Jaccard, through a token-group matrix.
 
-1. Documents with equal sets form a class; only one document of each class goes on.
+1. Documents with equal sets form a class; only one text of each class goes on, under a number of the class.
 2. Minimum hashes of the sets, taken in bands, tell which documents may be similar.  Bands are set
    so that a pair at the threshold shares none with a probability below ``MISS``.
 3. Each document belongs to the group of its most shared band.  It visits its own group and the
@@ -12,7 +12,9 @@
 
 Groups are cut into blocks of bounded size, and two blocks at a time meet in one task.  Texts that
 are null or without words have an empty set and link with nothing.  A text of fewer words than the
-n-gram is one token.  Repeated rows are copies of each other.
+n-gram is one token.  Repeated rows are copies of each other, and rows that repeat an id under
+different texts are documents of their own.  Rows without an id take part as well.  Long texts are
+taken whole: a document's set is the largest unit that one task holds at once.
 """
 
 from __future__ import annotations
@@ -68,7 +70,7 @@ def _bands(sets: list[np.ndarray], rows: int) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, words: int, rows: int) -> DataFrame:
-    """``doc_id, n_shingles, id_a, id_b, bands`` for each row."""
+    """``doc_id, digest, n_shingles, id_a, id_b, bands`` for each row."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,11 +80,11 @@ def sketch(docs: DataFrame, words: int, rows: int) -> DataFrame:
                 ids, bands = [_identity(s) for s in sets], _bands(sets, rows)
                 offsets = np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *(pa.array([i[k] for i in ids], pa.int64()) for k in (0, 1)),
+                    [part.column("doc_id"), part.column("digest"), pa.array([len(s) for s in sets], pa.int64()), *(pa.array([i[k] for i in ids], pa.int64()) for k in (0, 1)),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel()))],
-                    names=["doc_id", "n_shingles", "id_a", "id_b", "bands"])
+                    names=["doc_id", "digest", "n_shingles", "id_a", "id_b", "bands"])
 
-    return docs.mapInArrow(run, f"doc_id {kind}, n_shingles long, id_a long, id_b long, bands array<long>")
+    return docs.mapInArrow(run, f"doc_id {kind}, digest string, n_shingles long, id_a long, id_b long, bands array<long>")
 
 
 def _written(table: DataFrame) -> DataFrame:
@@ -97,17 +99,17 @@ def _written(table: DataFrame) -> DataFrame:
 
 
 def visits(classes: DataFrame) -> DataFrame:
-    """``doc_id, visited, member``: the groups in which each document is compared.
+    """``node, visited, member``: the groups in which each class is compared.
 
-    Of two documents with different groups, only the one with the lower group visits the other's.
+    Of two classes with different groups, only the one with the lower group visits the other's.
     """
-    keys = classes.select("doc_id", F.explode("bands").alias("key"))
+    keys = classes.select("node", F.explode("bands").alias("key"))
     shared = _written(keys.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1"))
     keys = keys.join(shared, "key")
-    homes = keys.groupBy("doc_id").agg(F.max(F.struct("times", "key"))["key"].alias("home"))
-    keys = keys.join(homes, "doc_id").select("doc_id", "key", "home").checkpoint()
+    homes = keys.groupBy("node").agg(F.max(F.struct("times", "key"))["key"].alias("home"))
+    keys = keys.join(homes, "node").select("node", "key", "home").checkpoint()
     present = keys.select("key", F.col("home").alias("visited")).distinct()
-    return (keys.join(present, "key").filter("visited >= home").select("doc_id", "visited", (F.col("visited") == F.col("home")).alias("member"))
+    return (keys.join(present, "key").filter("visited >= home").select("node", "visited", (F.col("visited") == F.col("home")).alias("member"))
             .distinct())
 
 
@@ -154,35 +156,26 @@ def compare(sets: list[np.ndarray], member: np.ndarray, block: np.ndarray, copie
 
 
 def links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, other, links``: ties that connect each component, and parts of each document's number of links."""
-    went = visits(classes).join(classes.select("doc_id", "n_shingles", "copies", "id_a"), "doc_id").checkpoint()
+    """``node, other, links``: ties that connect each component, and parts of each class's number of linked documents."""
+    went = visits(classes).join(classes.select("node", "n_shingles", "copies", "digest"), "node").checkpoint()
     blocks = _written(went.groupBy("visited").agg(F.ceil(F.sum("n_shingles") / BLOCK_TOKENS).cast("int").alias("blocks"),
-                                                  F.count("*").alias("documents")).filter("documents > 1"))
-    went = went.join(blocks, "visited").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+                                                  F.count("*").alias("members")).filter("members > 1"))
+    went = went.join(blocks, "visited").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     met = went.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc_id", "member", "copies", "id_a", "block", "visited",
+        "node", "member", "copies", "digest", "block", "visited",
         F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.groupBy("digest").agg(F.first("text").alias("text"))  # copies go no further than their task
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         sets = _sets(table.column("text").combine_chunks(), words)
-        # Rows that repeat an id under another text stay out.
-        valid = np.array([bool(len(s)) and _identity(s)[0] == i for s, i in zip(sets, table.column("id_a").to_pylist())])
-        kept = np.flatnonzero(valid)
-        table, sets = table.take(pa.array(kept)), [sets[k] for k in kept]
-        if len(sets) < 2:
-            return empty
         member, block, copies = (np.array(table.column(c).to_pylist()) for c in ("member", "block", "copies"))
         root, count = compare(sets, member, block, copies, percent)
         found = np.flatnonzero(count)
-        ids = table.column("doc_id").combine_chunks()
-        return pa.table({"doc_id": ids.take(pa.array(found)), "other": ids.take(pa.array(root[found])), "links": pa.array(count[found])})
+        nodes = table.column("node").to_numpy()
+        return pa.table({"node": nodes[found], "other": nodes[root[found]], "links": count[found]})
 
-    arrow = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
-    empty = pa.table({"doc_id": pa.array([], arrow), "other": pa.array([], arrow), "links": pa.array([], pa.int64())})
-    return met.join(docs.filter("doc_id is not null"), "doc_id").groupBy("visited", "first", "second").applyInArrow(
-        run, f"doc_id {kind}, other {kind}, links long")
+    return met.join(texts, "digest").groupBy("visited", "first", "second").applyInArrow(run, "node long, other long, links long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,22 +183,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
     Two documents link when their sets of ``words``-word runs share at least ``percent`` percent of
     their union.  ``component_id`` is the least ``doc_id`` reachable by links and ``n_links`` the
-    number of documents directly linked.
+    number of other rows directly linked.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.md5(F.col(text)).alias("digest"))
     rows = sketch(docs, words, band_rows(percent)).checkpoint()
-    classes = rows.filter("n_shingles > 0 and doc_id is not null").groupBy("id_a", "id_b").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.min("n_shingles").alias("n_shingles"),
-        F.min_by("bands", "doc_id").alias("bands")).checkpoint()
+    classes = rows.filter("n_shingles > 0").groupBy("id_a", "id_b").agg(
+        F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.min("n_shingles").alias("n_shingles"),
+        F.min(F.struct("digest", "bands")).alias("text")).select(
+        "id_a", "id_b", "least_id", "copies", "n_shingles", "text.*", F.monotonically_increasing_id().alias("node")).checkpoint()
     found = links(docs, classes, words, percent).checkpoint()
-    tied = components(found.select("doc_id", "other"))
-    degrees = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    classes = (classes.drop("bands", "n_shingles").join(tied.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .join(degrees, "doc_id", "left")
-               .select("id_a", "id_b", F.coalesce("component", "doc_id").alias("component_id"),
+    tied = components(found.select("node", "other"))
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    names = _written(tied.join(classes.select("node", "least_id"), "node").groupBy("component").agg(F.min("least_id").alias("component_id")))
+    classes = (classes.select("id_a", "id_b", "least_id", "copies", "node").join(tied, "node", "left").join(names, "component", "left")
+               .join(degrees, "node", "left")
+               .select("id_a", "id_b", F.coalesce("component_id", "least_id").alias("component_id"),
                        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    alone = F.col("n_shingles") == 0
-    return rows.drop("bands").join(classes, ["id_a", "id_b"], "left").select(
-        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.coalesce("component_id", "doc_id")).alias("component_id"),
-        F.when(alone, F.lit(0)).otherwise(F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"))
+    return rows.drop("bands", "digest").join(classes, ["id_a", "id_b"], "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

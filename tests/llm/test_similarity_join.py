@@ -56,6 +56,24 @@ def test_equals_all_pairs(spark, monkeypatch, words, percent, block):
     assert got == brute(rows, words, percent)
 
 
+def test_repeated_and_missing_ids(spark):
+    """Rows are documents of their own: some repeat an id under another text, some a whole row, some have no id."""
+    rng = random.Random(6)
+    texts = [t for _, t in family_rows()]
+    texts += [texts[0]] * 3
+    ids = [rng.choice([None, *range(30)]) for _ in texts]
+    rows = [*zip(ids, texts), *[(ids[1], texts[1])] * 3]
+    expected = brute(list(enumerate(t for _, t in rows)), 3, 90)
+    least = {}
+    for k, (n, component, _) in expected.items():
+        if rows[k][0] is not None:
+            least[component] = min(rows[k][0], least.get(component, 99))
+    expected = sorted((repr(rows[k][0]), n, repr(least.get(component)), links) for k, (n, component, links) in expected.items())
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sj.near_duplicates(docs, 3, 90).collect()
+    assert sorted((repr(r.doc_id), r.n_shingles, repr(r.component_id), r.n_links) for r in got) == expected
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, None)], "doc_id long, text string")
     rows = sj.near_duplicates(docs).collect()

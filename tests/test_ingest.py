@@ -8,8 +8,8 @@ from quayside.plans import landing as ld
 from quayside.plans import publish as pb
 from quayside.plans.ingest import (REPORT_COLUMNS, ingest_csv_folder, ingest_folder_to, ingest_summary,
                                    land_and_refresh_to, plan_ingest)
-from quayside.streaming.inbox import (start_inbox_stream, stream_report, visible_landing,
-                                       visible_rejects)
+from quayside.streaming.inbox import (process_batch, start_inbox_stream, stream_report,
+                                       visible_landing, visible_rejects)
 from quayside.streaming.returns import start_returns_stream, stream_load_returns, typed_returns
 
 from .conftest import rows_of
@@ -76,7 +76,7 @@ def test_inbox_stream_equals_batch(spark, scratch):
              "inbox/b1/2nd branch.csv", "inbox/b2/return_status.csv", "inbox/b1/Books.csv",
              "inbox/b1/cleaned/books.csv", "inbox/b1/members.csv.bak"]
     for i, path in enumerate(order):
-        lines.where(F.col("file_path") == path).write.parquet(os.path.join(stage, f"a{i:03d}"))
+        lines.where(F.col("file_path") == path).coalesce(1).write.parquet(os.path.join(stage, f"a{i:03d}"))
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
 
     def run(max_files):
@@ -93,6 +93,24 @@ def test_inbox_stream_equals_batch(spark, scratch):
     assert visible.where("table_name = 'members'").count() == 3
     rejects = {r.file_name: r["count"] for r in visible_rejects(spark, out).groupBy("file_name").count().collect()}
     assert rejects == {"members.csv": 2, "issued_status.csv": 51, "return_status.csv": 50}
+    # No record was parsed by more than the micro-batch that brought it.
+    parsed = spark.read.parquet(os.path.join(out, "_staged", "*", "_records"))
+    assert parsed.groupBy("file_path", "line_no").count().where("count > 1").count() == 0
+
+
+def test_inbox_stream_of_files_that_arrive_in_parts(spark, scratch):
+    lines = lines_df(spark)
+    out = os.path.join(scratch, "out")
+    parts = [lines.where("line_no <= 2"), lines.where("line_no > 2 and file_path like 'inbox/b1/%'"),
+             lines.where("line_no > 2 and file_path not like 'inbox/b1/%'")]
+    assert stream_report(spark, out).count() == 0
+    for i, part in enumerate(parts):
+        process_batch(part, i, out)
+    process_batch(parts[2], 2, out)  # a stop before the commit replays the last micro-batch
+    plan = plan_ingest(lines)
+    assert report_rows(stream_report(spark, out)) == report_rows(plan.report)
+    assert rows_of(visible_landing(spark, out).select(plan.landed.columns)) == rows_of(plan.landed)
+    assert rows_of(visible_rejects(spark, out).select(plan.rejects.columns)) == rows_of(plan.rejects)
 
 
 def test_returns_stream_equals_batch(spark, scratch):

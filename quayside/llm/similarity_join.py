@@ -5,16 +5,18 @@
    so that a pair at the threshold shares none with a probability below ``MISS``.
 3. Each document belongs to the group of its most shared band.  It visits its own group and the
    groups of documents with which it shares any band.
-4. A group keeps the union of its members' tokens.  A visitor that shares too few tokens with the
-   union to reach the threshold with any member is turned away; for the others the group is opened
-   and sets are compared exactly.
+4. The token-group matrix has a row per group: the union of its members' tokens, as ``MATRIX_BITS``
+   bits that tokens are hashed to.  A bit that a visitor has and the union lacks is a token that no
+   member has.  A visitor with too many of them to reach the threshold with any member is turned away
+   before its text moves; for the others the group is opened and sets are compared exactly.
 5. Links become components by star contraction; pairs are never written out.
 
 Groups are cut into blocks of bounded size, and two blocks at a time meet in one task.  Texts that
 are null or without words have an empty set and link with nothing.  A text of fewer words than the
 n-gram is one token.  Repeated rows are copies of each other, and rows that repeat an id under
 different texts are documents of their own.  Rows without an id take part as well.  Long texts are
-taken whole: a document's set is the largest unit that one task holds at once.
+taken whole: a document's set is the largest unit that one task holds at once.  They fill most bits
+of the matrix, which then turns few of them away and still never one that has a link.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from quayside.session import ensure_checkpoint_dir, work_folder
 
 HASHES = 128
 MISS = 1e-6
+#: Columns of the token-group matrix, held as 64-bit integers.
+MATRIX_BITS = 2048
 #: Tokens of all documents of a block.
 BLOCK_TOKENS = 500_000
 
@@ -69,22 +73,33 @@ def _bands(sets: list[np.ndarray], rows: int) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _bits(sets: list[np.ndarray]) -> np.ndarray:
+    """Each set's row of the matrix: the bits that its tokens are hashed to."""
+    marked = np.zeros((len(sets), MATRIX_BITS), bool)
+    for row, tokens in zip(marked, sets):
+        row[tokens % np.uint64(MATRIX_BITS)] = True
+    return np.packbits(marked, axis=1).view(np.int64)
+
+
+def _lists(table: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, table.size + 1, table.shape[1], dtype=np.int32)), pa.array(table.ravel()))
+
+
 def sketch(docs: DataFrame, words: int, rows: int) -> DataFrame:
-    """``doc_id, digest, n_shingles, id_a, id_b, bands`` for each row."""
+    """``doc_id, digest, n_shingles, id_a, id_b, bands, bits`` for each row."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, most=2 << 20):
                 sets = _sets(part.column("text"), words)
-                ids, bands = [_identity(s) for s in sets], _bands(sets, rows)
-                offsets = np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32)
+                ids = [_identity(s) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("digest"), pa.array([len(s) for s in sets], pa.int64()), *(pa.array([i[k] for i in ids], pa.int64()) for k in (0, 1)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel()))],
-                    names=["doc_id", "digest", "n_shingles", "id_a", "id_b", "bands"])
+                     _lists(_bands(sets, rows)), _lists(_bits(sets))],
+                    names=["doc_id", "digest", "n_shingles", "id_a", "id_b", "bands", "bits"])
 
-    return docs.mapInArrow(run, f"doc_id {kind}, digest string, n_shingles long, id_a long, id_b long, bands array<long>")
+    return docs.mapInArrow(run, f"doc_id {kind}, digest string, n_shingles long, id_a long, id_b long, bands array<long>, bits array<long>")
 
 
 def _written(table: DataFrame) -> DataFrame:
@@ -113,6 +128,17 @@ def visits(classes: DataFrame) -> DataFrame:
             .distinct())
 
 
+def qualifying(visits: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The ``visits`` in which some member may be similar enough, with the visitor's ``n_shingles, copies, digest``."""
+    parts = range(MATRIX_BITS // 64)
+    went = visits.join(classes.select("node", "n_shingles", "copies", "digest", "bits"), "node")
+    matrix = _written(went.filter("member").groupBy("visited").agg(
+        F.min("n_shingles").alias("least"), *(F.bit_or(F.col("bits")[k]).alias(f"union_{k}") for k in parts)))
+    lacking = sum((F.bit_count(F.col("bits")[k].bitwiseAND(F.bitwise_not(f"union_{k}"))) for k in parts), F.lit(0))
+    return (went.join(matrix, "visited").filter(100 * (F.col("n_shingles") - lacking) >= percent * F.greatest("n_shingles", "least"))
+            .select("node", "visited", "member", "n_shingles", "copies", "digest"))
+
+
 def compare(sets: list[np.ndarray], member: np.ndarray, block: np.ndarray, copies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The least linked row of each row's component and its number of linked documents.
 
@@ -157,7 +183,7 @@ def compare(sets: list[np.ndarray], member: np.ndarray, block: np.ndarray, copie
 
 def links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """``node, other, links``: ties that connect each component, and parts of each class's number of linked documents."""
-    went = visits(classes).join(classes.select("node", "n_shingles", "copies", "digest"), "node").checkpoint()
+    went = qualifying(visits(classes).checkpoint(), classes, percent).checkpoint()
     blocks = _written(went.groupBy("visited").agg(F.ceil(F.sum("n_shingles") / BLOCK_TOKENS).cast("int").alias("blocks"),
                                                   F.count("*").alias("members")).filter("members > 1"))
     went = went.join(blocks, "visited").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
@@ -190,7 +216,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     rows = sketch(docs, words, band_rows(percent)).checkpoint()
     classes = rows.filter("n_shingles > 0").groupBy("id_a", "id_b").agg(
         F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.min("n_shingles").alias("n_shingles"),
-        F.min(F.struct("digest", "bands")).alias("text")).select(
+        F.min(F.struct("digest", "bands", "bits")).alias("text")).select(
         "id_a", "id_b", "least_id", "copies", "n_shingles", "text.*", F.monotonically_increasing_id().alias("node")).checkpoint()
     found = links(docs, classes, words, percent).checkpoint()
     tied = components(found.select("node", "other"))
@@ -200,6 +226,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
                .join(degrees, "node", "left")
                .select("id_a", "id_b", F.coalesce("component_id", "least_id").alias("component_id"),
                        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    return rows.drop("bands", "digest").join(classes, ["id_a", "id_b"], "left").select(
+    return rows.drop("bands", "bits", "digest").join(classes, ["id_a", "id_b"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

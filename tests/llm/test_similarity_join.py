@@ -56,6 +56,17 @@ def test_equals_all_pairs(spark, monkeypatch, words, percent, block):
     assert got == brute(rows, words, percent)
 
 
+def test_groups_open_only_to_visitors_that_may_have_a_link(spark):
+    """The matrix turns away a text that shares half its runs with a member, and none that has a link."""
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(300)]
+    near, half = base[:295] + ["other"] * 5, base[:200] + [f"v{rng.random()}" for _ in range(100)]
+    docs = spark.createDataFrame([(k, " ".join(t), "") for k, t in enumerate([base, near, half])], "doc_id long, text string, digest string")
+    classes = sj.sketch(docs, 3, 6).withColumnRenamed("doc_id", "node").selectExpr("*", "1L as copies")
+    visits = spark.createDataFrame([(0, 7, True), (1, 7, False), (2, 7, False)], "node long, visited long, member boolean")
+    assert {r.node for r in sj.qualifying(visits, classes, 90).collect()} == {0, 1}
+
+
 def test_repeated_and_missing_ids(spark):
     """Rows are documents of their own: some repeat an id under another text, some a whole row, some have no id."""
     rng = random.Random(6)

@@ -106,9 +106,14 @@ def word_hashes(texts: pa.Array, within: np.ndarray = _IS_WORD) -> tuple[np.ndar
 
 
 def word_endings(texts: pa.Array, first: np.ndarray) -> np.ndarray:
-    """The last two bytes of each word, in lower case, as one number; ``first`` is from ``word_hashes``."""
+    """The last two bytes of each word, in lower case, as one number; ``first`` is from ``word_hashes``.
+
+    A word of one byte has a space for the other, whatever stands before it.
+    """
     raw, offsets = text_bytes(texts)
-    lower = np.concatenate([[32], _LOWER[raw]]).astype(np.uint16)  # a space stands before all texts
+    lower = _LOWER[raw].astype(np.uint16)
+    before = np.concatenate([[32], np.where(_IS_WORD[raw], lower, 32)]).astype(np.uint16)
+    before[offsets] = 32
     out, done = np.zeros(first[-1], np.uint16), 0
     for at in range(0, len(raw), PIECE_BYTES):
         end = min(at + PIECE_BYTES, len(raw))
@@ -119,7 +124,7 @@ def word_endings(texts: pa.Array, first: np.ndarray) -> np.ndarray:
         cuts = offsets[lo:hi] - 1 - at  # the last bytes of texts
         last[cuts] |= inside[cuts]
         found = np.flatnonzero(last) + at
-        out[done : done + len(found)] = lower[found + 1] << np.uint16(8) | lower[found]
+        out[done : done + len(found)] = lower[found] << np.uint16(8) | before[found]
         done += len(found)
     return out
 

@@ -21,6 +21,17 @@ def test_endings():
     assert word_endings(texts, first).tolist() == [pair(w) for w in (b"he", b"nd", b" a", b"bc", "é".encode())]
 
 
+def test_a_word_of_one_letter_is_the_same_everywhere(spark):
+    texts = pa.array(["a b\na\tb", "xb", "a", "b\r\na"])
+    keys, first = hm.word_keys(texts)
+    a, b = keys[:2]
+    assert keys.tolist() == [a, b, a, b, hm.END, keys[5], hm.END, a, hm.END, b, a, hm.END]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts.to_pylist())], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in hm.train_and_score(docs, F.col("doc_id") == 0).collect()}
+    assert [got[k].n_known for k in range(4)] == [5, 1, 2, 3]
+    assert got[3].base_score == pytest.approx(math.log10(2.1 / 5.4) * 2 + math.log10(1.1 / 5.4), abs=1e-9)
+
+
 def test_forward_recursion_sums_all_paths():
     random = np.random.default_rng(1)
     model = hm.estimate(hm.Model(random.random(3), random.random((3, 3)), random.random((6, 3))))

@@ -1,9 +1,10 @@
 """Landing tables: all text, one per batch folder and table name, replaced one by one.
 
 A table's records lie under ``<target>/landing/<table_name>`` with its columns by
-name, in one partition per version and folder.  A version counts once it stands in
-``<target>/landing_versions``, so a stopped run is never seen, and what one run
-lands leaves all other folders' tables as they are.  Earlier versions stay.
+name.  What is landed together is one partition, sorted by folder, however many small
+tables it holds.  A version counts once it stands in ``<target>/landing_versions`` with
+its partition, so a stopped run is never seen, and what one run lands leaves all other
+folders' tables as they are.  Earlier versions stay.
 
 Columns that start with ``_`` say where a record comes from; no header column can,
 since normalised names start with a letter or with ``_`` and a digit.
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSIONS_SCHEMA = "table_name string, folder string, version string, seq long, columns array<string>"
-ORIGIN_SCHEMA = "_file string, _line long, _version string, _folder string"
+ORIGIN_SCHEMA = "_file string, _line long, _version string, _folder string, _seq long"
 
 
 def replace_tables(spark: SparkSession, target: str, files: DataFrame, records: DataFrame) -> None:
@@ -30,15 +31,16 @@ def replace_tables(spark: SparkSession, target: str, files: DataFrame, records:
     the order of the table's columns.  A file without records empties its table.
     Versions of one table that are landed together count in the order of their names.
     """
+    seq = time.time_ns()
     tables = files.select("table_name", "columns").distinct().collect()  # one row per table name
     for table in tables:
         named = [F.get("cells", F.lit(i)).alias(name) for i, name in enumerate(table["columns"])]
         (records.where(F.col("table_name") == table["table_name"])
          .select(*named, F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
                  F.col("version").alias("_version"), F.col("folder").alias("_folder"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_version", "_folder").parquet(os.path.join(target, "landing", table["table_name"])))
-    (files.select("table_name", "folder", "version", F.lit(time.time_ns()).alias("seq"), "columns")
+         .sortWithinPartitions("_folder", "_version")
+         .write.parquet(os.path.join(target, "landing", table["table_name"], f"_seq={seq}")))
+    (files.select("table_name", "folder", "version", F.lit(seq).alias("seq"), "columns")
      .write.mode("append").parquet(os.path.join(target, "landing_versions")))
 
 
@@ -52,9 +54,9 @@ def landed_versions(spark: SparkSession, target: str) -> DataFrame:
 
 def current_versions(spark: SparkSession, target: str) -> DataFrame:
     """The version of each folder's table that counts now."""
-    latest = F.max_by(F.struct("version", "columns"), F.struct("seq", "version")).alias("latest")
+    latest = F.max_by(F.struct("version", "columns", "seq"), F.struct("seq", "version")).alias("latest")
     return (landed_versions(spark, target).groupBy("table_name", "folder").agg(latest)
-            .select("table_name", "folder", "latest.version", "latest.columns"))
+            .select("table_name", "folder", "latest.version", "latest.columns", "latest.seq"))
 
 
 def read_table(spark: SparkSession, target: str, table_name: str, columns: list[str] | None = None,
@@ -71,6 +73,7 @@ def read_table(spark: SparkSession, target: str, table_name: str, columns: list[
         rows = spark.read.schema(schema).parquet(os.path.join(target, "landing", table_name))
     except AnalysisException:  # nothing but headers has ever landed
         rows = spark.createDataFrame([], schema)
-    counts = current.select(F.col("version").alias("_version"), F.col("folder").alias("_folder"))
-    return rows.join(counts, ["_version", "_folder"], "left_semi").select(
+    counts = current.select(F.col("version").alias("_version"), F.col("folder").alias("_folder"),
+                            F.col("seq").alias("_seq"))
+    return rows.join(counts, ["_seq", "_version", "_folder"], "left_semi").select(
         "_folder", "_file", "_line", *[F.col(c) if c in held else F.lit(None).cast("string").alias(c) for c in wanted])

@@ -8,6 +8,7 @@ from quayside.plans import landing as ld
 from quayside.plans import publish as pb
 from quayside.plans.ingest import (REPORT_COLUMNS, ingest_csv_folder, ingest_folder_to, ingest_summary,
                                    land_and_refresh_to, plan_ingest)
+from quayside.sources.tables import table_stage
 from quayside.streaming.inbox import (process_batch, start_inbox_stream, stream_report,
                                        visible_landing, visible_rejects)
 from quayside.streaming.returns import start_returns_stream, stream_load_returns, typed_returns
@@ -230,3 +231,23 @@ def test_latest_delivery_is_published_and_a_clash_stops_the_refresh(spark, scrat
     assert not any(r.published for r in got.values()) and got["return_status"].n_dropped is None
     typed = pb.read_published(spark, os.path.join(scratch, "typed"), "return_status")
     assert typed.count() == 3
+
+
+def test_many_small_tables_land_in_few_files(spark, scratch):
+    folders = [f"inbox/b{k}" for k in range(30)]
+    files = spark.createDataFrame([(f, "notes", "v", ["a"]) for f in folders],
+                                  "folder string, table_name string, version string, columns array<string>")
+    records = spark.createDataFrame([(f, "notes", "v", "notes.csv", 2, [f]) for f in folders],
+                                    "folder string, table_name string, version string, file_name string, line_no long, cells array<string>")
+    for _ in range(2):  # landed again, each table is replaced
+        ld.replace_tables(spark, scratch, files, records.coalesce(1))
+        assert {r.a for r in ld.read_table(spark, scratch, "notes").collect()} == set(folders)
+        assert ld.read_table(spark, scratch, "notes", folder="inbox/b7").count() == 1
+    assert ld.read_table(spark, scratch, "notes").count() == 30
+    assert len(spark.read.parquet(os.path.join(scratch, "landing/notes")).inputFiles()) == 2
+
+
+def test_landing_reads_the_written_report(spark, scratch):
+    plan = plan_ingest(lines_df(spark), stage=table_stage(scratch))
+    assert any("/report/" in file for file in plan.landed.inputFiles())
+    assert any("/report/" in file for file in plan.rejects.inputFiles())

@@ -32,21 +32,33 @@ from quayside.sources.tables import read_landing, table_stage
 from quayside.spec import LIBRARY_TABLES, TableSpec
 
 
-def judge_rows(rows: DataFrame, spec: TableSpec, kept: dict[str, DataFrame], scope: tuple[str, ...] = ()) -> DataFrame:
+def judge_rows(rows: DataFrame, spec: TableSpec, kept: dict[str, DataFrame], scope: tuple[str, ...] = (), stage=None) -> DataFrame:
     """The different rows of a landing table with ``n_copies`` and ``reason`` (null if kept).
 
     ``kept`` has the judged parent tables.  Keys are counted and references looked up
-    by value first, so that one value on many rows is a single row in each join.
+    by value first, so that one value on many rows is a single row in each join.  Only rows
+    without a key of their own can be copies, so no others are compared as a whole.
+
+    ``stage(name, df)`` may write the repeated keys and the missing references as tables.
+    Spark then knows that they are small, and whole rows need not move to meet them.
     """
-    out = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n_copies"))
-    shared = (out.where(F.col(spec.key).isNotNull()).groupBy(*scope, spec.key).agg(F.count(F.lit(1)).alias("_n"))
-              .where("_n > 1").select(*scope, spec.key, F.lit(True).alias("_conflict")))
-    out = out.join(shared, [*scope, spec.key], "left")
+    stage = stage or (lambda name, df: df)
+    key = [*scope, spec.key]
+    has_key = F.col(spec.key).isNotNull()
+    repeated = stage("repeated", rows.where(has_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*key))
+    single = rows.where(has_key).join(repeated, key, "left_anti").select(
+        *rows.columns, F.lit(1).cast("bigint").alias("n_copies"), F.lit(None).cast("boolean").alias("_conflict"))
+    others = (rows.where(has_key).join(repeated, key, "left_semi").unionByName(rows.where(~has_key))
+              .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n_copies")))
+    shared = (others.where(has_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+              .where("_n > 1").select(*key, F.lit(True).alias("_conflict")))
+    out = single.unionByName(others.join(shared, key, "left"))
     orphan = F.lit(False)
     for i, fk in enumerate(spec.foreign_keys):
         parents = kept[fk.parent].where("reason is null").select(*scope, F.col(fk.parent_column).alias(fk.column))
-        missing = out.where(F.col(fk.column).isNotNull()).select(*scope, fk.column).distinct().join(
-            parents, [*scope, fk.column], "left_anti").withColumn(f"_orphan_{i}", F.lit(True))
+        missing = rows.where(F.col(fk.column).isNotNull()).select(*scope, fk.column).distinct().join(
+            parents, [*scope, fk.column], "left_anti")
+        missing = stage(f"missing_{fk.column}", missing).withColumn(f"_orphan_{i}", F.lit(True))
         out = out.join(missing, [*scope, fk.column], "left")
         orphan = orphan | F.col(f"_orphan_{i}").isNotNull()
         if fk.on_orphan == "drop":  # such a row means nothing without its parent
@@ -67,7 +79,8 @@ def publish_rows_to(spark: SparkSession, landing: dict[str, DataFrame], target:
     stage = table_stage(pb.run_folder(target, run_id))
     judged: dict[str, DataFrame] = {}
     for spec in specs:
-        rows = judged[spec.name] = stage(f"_judged/{spec.name}", judge_rows(landing[spec.name], spec, judged, scope))
+        found = table_stage(os.path.join(pb.run_folder(target, run_id), "_found", spec.name))
+        rows = judged[spec.name] = stage(f"_judged/{spec.name}", judge_rows(landing[spec.name], spec, judged, scope, found))
         kept = rows.where("reason is null")
         stage(spec.name, kept.select(*scope, *[conform_column(kept, c) for c in spec.columns]))
         stage(f"quarantine/{spec.name}", rows.where("reason is not null"))

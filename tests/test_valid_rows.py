@@ -9,7 +9,8 @@ import pytest
 
 from quayside.plans import lending, merging, valid_rows
 from quayside.plans import publish as pb
-from quayside.spec import LANDING_COLUMNS, LIBRARY_TABLES
+from quayside.sources.tables import table_stage
+from quayside.spec import LANDING_COLUMNS, LIBRARY, LIBRARY_TABLES
 
 from .conftest import data_dir
 from .plain_files import declared_cells, read_files, replaced_tables
@@ -177,3 +178,16 @@ def test_refresh_after_every_delivery(spark, files, scratch):
                                  sum(old[k] != new[k] for k in old.keys() & new.keys()), len(old.keys() - new.keys())))
                 before[s.name] = new
     same(merging.refresh_each_delivery(spark, data_dir("sf0.001"), scratch).collect(), expected)
+
+
+def test_whole_rows_stay_where_they_are_when_few_are_at_fault(spark, scratch):
+    """Only repeated keys and missing references, which are few, are sent to the loans."""
+    spec = LIBRARY["issued_status"]
+    kept = {fk.parent: spark.createDataFrame([("1", None)], f"{fk.parent_column} string, reason string") for fk in spec.foreign_keys}
+    loans = [(str(i), "1", "t", None, "1", "1") for i in range(5)] + [("2", "1", "u", None, "1", "1"), ("3", "1", "t", None, "1", "1"), ("9", "7", "t", None, "1", "1")]
+    rows = spark.createDataFrame(loans, ", ".join(f"{c} string" for c in LANDING_COLUMNS["issued_status"]))
+    judged = valid_rows.judge_rows(rows, spec, kept, stage=table_stage(scratch))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1  # rows with repeated keys meet the keys in conflict
+    found = sorted((r.issued_id, r.n_copies, r.reason) for r in judged.where("issued_id > '0'").collect())
+    assert found == [("1", 1, None), ("2", 1, "conflicting_key"), ("2", 1, "conflicting_key"), ("3", 2, None), ("4", 1, None), ("9", 1, "orphan")]

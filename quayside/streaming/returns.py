@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.conform import conform
@@ -37,16 +38,30 @@ def start_returns_stream(returns_stream: DataFrame, loans: DataFrame, sink: str,
     return writer.start()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a table's files, from their metadata alone."""
+    return spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
+
+
 def stream_load_returns(spark: SparkSession, folder: str, target: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``return_status`` against the loans of ``folder`` to completion
-    and return the typed returns table the stream wrote."""
+    and return the typed returns table the stream wrote.
+
+    Every micro-batch reads all loans.  Unless a number of files is given, it takes about as many
+    bytes of returns as the loans have, so that this work grows with the tables and not with
+    the number of files times the loans.
+    """
     target = target or work_folder(spark, "returns_stream")
     loans = read_table(spark, folder, "issued_status")
     returns = read_table(spark, folder, "return_status")
     path = table_path(folder, "return_status")
     name = os.path.basename(path)
-    reader = spark.readStream.schema(returns.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(returns.schema)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", max(1, stored_bytes(spark, table_path(folder, "issued_status"))))
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if [os.path.basename(file) for file in returns.inputFiles()] == [name]:
         # A file stream needs a folder, so a table that is one file is picked by name.
         stream = reader.option("pathGlobFilter", name).parquet(folder)

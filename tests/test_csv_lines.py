@@ -183,3 +183,14 @@ def test_typed_read_and_text_override(spark):
             ib.read_inferred(headers, data, {"contact_no": "string"}).collect()}
     assert kept[(2, "contact_no")].value_string == "+441234567890"
     assert kept[(2, "contact_no")].inferred_type == "string"
+
+
+def test_records_in_full_quotes_split_between_fields(spark):
+    texts = ['"a","b"', '"a,b","c"', '","', '"a","b', '"a",b,"c"', '"a, ""b""","c"', '"","b"', '"a","","c"', '"é","NULL"', '"a"x,"b"']
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, text string")
+    got = [r.fields for r in rows.select("i", cl.record_fields(F.col("text")).alias("fields")).orderBy("i").collect()]
+    assert got[3] == ["a", '"b']  # a quote that is left open is data
+    assert [f for i, f in enumerate(got) if i != 3] == [next(csv.reader([text])) for i, text in enumerate(texts) if i != 3]
+    files = spark.createDataFrame([("b/x.csv", i, line) for i, line in enumerate(['"n","m"\r', '"1","2"\r', '"3","4\r\r'], 1)],
+                                  "file_path string, line_no long, line string")
+    assert {r.text for r in cl.split_records(files).collect()} == {'"n","m"', '"1","2"', '"3","4\r'}

@@ -11,6 +11,7 @@ from quayside.plans.ingest import (REPORT_COLUMNS, ingest_csv_folder, ingest_fol
 from quayside.sources.tables import table_stage
 from quayside.streaming.inbox import (process_batch, start_inbox_stream, stream_report,
                                        visible_landing, visible_rejects)
+from quayside.sources.csv_lines import parse_all
 from quayside.streaming.returns import start_returns_stream, stream_load_returns, typed_returns
 
 from .conftest import rows_of
@@ -187,6 +188,16 @@ def test_returns_stream_reads_a_table_of_part_files(spark, scratch):
     assert sorted(r.return_id for r in got.collect()) == ["R1", "R2", "R4", "R5", "R7", "R8"]
 
 
+def test_returns_stream_reads_the_loans_less_often_than_files(spark, scratch):
+    spark.range(5000).selectExpr("concat('L', id) issued_id").coalesce(1).write.parquet(os.path.join(scratch, "issued_status.parquet"))
+    returns = spark.range(8).selectExpr("concat('R', id) return_id", "concat('L', id) issued_id", "'T' return_book_name",
+                                        "'2024-01-02' return_date", "'I' return_book_isbn")
+    returns.repartition(8, "return_id").write.option("maxRecordsPerFile", 1).parquet(os.path.join(scratch, "return_status.parquet"))
+    assert stream_load_returns(spark, scratch, os.path.join(scratch, "out")).count() == 8
+    batches = [b for b in os.listdir(os.path.join(scratch, "out", "_checkpoint", "commits")) if b.isdigit()]
+    assert 1 <= len(batches) < 8
+
+
 def files_to_lines(spark, files):
     rows = [(path, i, line) for path, text in files.items() for i, line in enumerate(text, 1)]
     return spark.createDataFrame(rows, "file_path string, line_no long, line string")
@@ -247,6 +258,11 @@ def test_many_small_tables_land_in_few_files(spark, scratch):
     assert len(spark.read.parquet(os.path.join(scratch, "landing/notes")).inputFiles()) == 2
 
 
+def test_records_meet_the_written_headers(spark, scratch):
+    parsed = parse_all(lines_df(spark), stage=table_stage(scratch))
+    assert any("/_headers/" in file for file in parsed.inputFiles())
+
+
 def test_landing_reads_the_written_report(spark, scratch):
     plan = plan_ingest(lines_df(spark), stage=table_stage(scratch))
     assert any("/report/" in file for file in plan.landed.inputFiles())

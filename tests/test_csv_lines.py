@@ -7,12 +7,16 @@ text (a brute-force reading of each whole file on the test machine).
 import csv
 import io
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans import inbox_reports as ib
 from quayside.sources import csv_lines as cl
+from quayside.sources.tables import table_stage
+
+from .conftest import rows_of
 
 ARRIVED = dt.datetime(2024, 6, 1)
 
@@ -194,3 +198,18 @@ def test_records_in_full_quotes_split_between_fields(spark):
     files = spark.createDataFrame([("b/x.csv", i, line) for i, line in enumerate(['"n","m"\r', '"1","2"\r', '"3","4\r\r'], 1)],
                                   "file_path string, line_no long, line string")
     assert {r.text for r in cl.split_records(files).collect()} == {'"n","m"', '"1","2"', '"3","4\r'}
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3, 1 << 16])
+@pytest.mark.parametrize("files", [FILES, DAMAGED])
+def test_records_are_the_same_when_tables_are_written_on_the_way(spark, scratch, files, chunk):
+    lines = lines_df(spark, files).where("line_no <> 3")  # a gap, as where lines are still to arrive
+    expected = cl.parse_all(lines, chunk)
+    assert rows_of(cl.parse_all(lines, chunk, table_stage(scratch)).select(expected.columns)) == rows_of(expected)
+
+
+def test_only_lines_near_an_open_quote_are_written(spark, scratch):
+    lines = lines_df(spark, {"plain.csv": ["a,b", "1,2", '"x,y",3'], "open.csv": ["a", '"two', 'lines"']})
+    assert cl.parse_all(lines, stage=table_stage(scratch)).count() == 5
+    marked = spark.read.parquet(os.path.join(scratch, "_marked"))
+    assert {r.file_path for r in marked.collect()} == {"open.csv"}

@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
+#: Spark jobs started at once; more would only share the same cores.
+JOBS = 4
+
+
+def side_by_side(jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Run jobs that don't need each other at the same time; their results in order.
+
+    Small jobs leave most cores idle, and large ones do when their last tasks end.
+    """
+    with ThreadPoolExecutor(JOBS) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """``unionByName`` of a non-empty list of frames with the same columns."""

@@ -19,13 +19,14 @@ columns that tell them apart, and keys count within it.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.conform import conform_column
 from quayside.operators.integrity import over_limit_any
-from quayside.operators.util import union_all
+from quayside.operators.util import side_by_side, union_all
 from quayside.plans import publish as pb
 from quayside.session import work_folder
 from quayside.sources.tables import read_landing, table_stage
@@ -38,29 +39,41 @@ def judge_rows(rows: DataFrame, spec: TableSpec, kept: dict[str, DataFrame], sco
     ``kept`` has the judged parent tables.  Keys are counted and references looked up
     by value first, so that one value on many rows is a single row in each join.  Only rows
     without a key of their own can be copies, so no others are compared as a whole.
+    A row with its own key is known by it: its broken references are found from its key and
+    references alone, and the whole row moves once at most, to meet what is said of its key.
 
-    ``stage(name, df)`` may write the repeated keys and the missing references as tables.
-    Spark then knows that they are small, and whole rows need not move to meet them.
+    ``stage(name, df)`` may write the repeated keys, the missing references and the keys of
+    rows that make them as tables.  Spark then knows that they are small, and whole rows
+    need not move at all.
     """
     stage = stage or (lambda name, df: df)
     key = [*scope, spec.key]
-    has_key = F.col(spec.key).isNotNull()
-    repeated = stage("repeated", rows.where(has_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*key))
-    single = rows.where(has_key).join(repeated, key, "left_anti").select(
+    keyed = rows.where(F.col(spec.key).isNotNull())
+    found = {"repeated": keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*key)}
+    for fk in spec.foreign_keys:
+        parents = kept[fk.parent].where("reason is null").select(*scope, F.col(fk.parent_column).alias(fk.column))
+        found[f"missing_{fk.column}"] = rows.where(F.col(fk.column).isNotNull()).select(*scope, fk.column).distinct().join(
+            parents, [*scope, fk.column], "left_anti")
+    repeated, *missing = side_by_side([partial(stage, name, df) for name, df in found.items()])
+    single = keyed.join(repeated, key, "left_anti").select(
         *rows.columns, F.lit(1).cast("bigint").alias("n_copies"), F.lit(None).cast("boolean").alias("_conflict"))
-    others = (rows.where(has_key).join(repeated, key, "left_semi").unionByName(rows.where(~has_key))
+    others = (keyed.join(repeated, key, "left_semi").unionByName(rows.where(F.col(spec.key).isNull()))
               .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n_copies")))
-    shared = (others.where(has_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    shared = (others.where(F.col(spec.key).isNotNull()).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
               .where("_n > 1").select(*key, F.lit(True).alias("_conflict")))
-    out = single.unionByName(others.join(shared, key, "left"))
+    others = others.join(shared, key, "left")
     orphan = F.lit(False)
-    for i, fk in enumerate(spec.foreign_keys):
-        parents = kept[fk.parent].where("reason is null").select(*scope, F.col(fk.parent_column).alias(fk.column))
-        missing = rows.where(F.col(fk.column).isNotNull()).select(*scope, fk.column).distinct().join(
-            parents, [*scope, fk.column], "left_anti")
-        missing = stage(f"missing_{fk.column}", missing).withColumn(f"_orphan_{i}", F.lit(True))
-        out = out.join(missing, [*scope, fk.column], "left")
-        orphan = orphan | F.col(f"_orphan_{i}").isNotNull()
+    if missing:
+        broken = [keyed.select(*dict.fromkeys([*key, fk.column])).join(values, [*scope, fk.column], "left_semi").select(*key)
+                  for fk, values in zip(spec.foreign_keys, missing)]
+        single = single.join(stage("broken", union_all(broken).distinct()).withColumn("_orphan", F.lit(True)), key, "left")
+        for i, (fk, values) in enumerate(zip(spec.foreign_keys, missing)):
+            others = others.join(values.withColumn(f"_orphan_{i}", F.lit(True)), [*scope, fk.column], "left")
+        others = others.withColumn("_orphan", F.coalesce(*[f"_orphan_{i}" for i in range(len(missing))])).drop(
+            *[f"_orphan_{i}" for i in range(len(missing))])
+        orphan = F.col("_orphan").isNotNull()
+    out = single.unionByName(others)
+    for fk in spec.foreign_keys:
         if fk.on_orphan == "drop":  # such a row means nothing without its parent
             orphan = orphan | F.col(fk.column).isNull()
     reason = (F.when(F.col(spec.key).isNull(), "null_key").when(F.col("_conflict"), "conflicting_key")
@@ -78,12 +91,14 @@ def publish_rows_to(spark: SparkSession, landing: dict[str, DataFrame], target:
     run_id = pb.new_run_id()
     stage = table_stage(pb.run_folder(target, run_id))
     judged: dict[str, DataFrame] = {}
+    outputs: dict[str, DataFrame] = {}
     for spec in specs:
         found = table_stage(os.path.join(pb.run_folder(target, run_id), "_found", spec.name))
         rows = judged[spec.name] = stage(f"_judged/{spec.name}", judge_rows(landing[spec.name], spec, judged, scope, found))
         kept = rows.where("reason is null")
-        stage(spec.name, kept.select(*scope, *[conform_column(kept, c) for c in spec.columns]))
-        stage(f"quarantine/{spec.name}", rows.where("reason is not null"))
+        outputs[spec.name] = kept.select(*scope, *[conform_column(kept, c) for c in spec.columns])
+        outputs[f"quarantine/{spec.name}"] = rows.where("reason is not null")
+    side_by_side([partial(stage, name, df) for name, df in outputs.items()])
     pb.publish(spark, target, run_id)
     return judged
 

@@ -191,3 +191,16 @@ def test_whole_rows_stay_where_they_are_when_few_are_at_fault(spark, scratch):
     assert plan.count("SortMergeJoin") == 1  # rows with repeated keys meet the keys in conflict
     found = sorted((r.issued_id, r.n_copies, r.reason) for r in judged.where("issued_id > '0'").collect())
     assert found == [("1", 1, None), ("2", 1, "conflicting_key"), ("2", 1, "conflicting_key"), ("3", 2, None), ("4", 1, None), ("9", 1, "orphan")]
+
+
+def test_broken_references_are_found_by_key(spark):
+    spec = next(s for s in LIBRARY_TABLES if s.name == "employees")
+    rows = spark.createDataFrame([("E1", "Ann", "Clerk", "1.00", "B1"), ("E2", "Bo", "Clerk", "1.00", "B9"), (None, "Cy", "Clerk", "1.00", "B9"),
+                                  ("E3", "Di", "Clerk", "1.00", None), ("E4", "Ed", "Clerk", "1.00", "B9"), ("E4", "Ed", "Clerk", "1.00", "B9")],
+                                 "emp_id string, emp_name string, position string, salary string, branch_id string")
+    branches = spark.createDataFrame([("B1", None)], "branch_id string, reason string")
+    written = {}
+    judged = valid_rows.judge_rows(rows, spec, {"branch": branches}, stage=lambda name, df: written.setdefault(name, df))
+    assert sorted((r.emp_id or "", r.reason or "", r.n_copies) for r in judged.collect()) == [
+        ("", "null_key", 1), ("E1", "", 1), ("E2", "orphan", 1), ("E3", "", 1), ("E4", "orphan", 2)]
+    assert written["broken"].columns == ["emp_id"]

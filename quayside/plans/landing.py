@@ -14,11 +14,14 @@ from __future__ import annotations
 
 import os
 import time
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.util import side_by_side
+
 VERSIONS_SCHEMA = "table_name string, folder string, version string, seq long, columns array<string>"
 ORIGIN_SCHEMA = "_file string, _line long, _version string, _folder string, _seq long"
 
@@ -33,13 +36,16 @@ def replace_tables(spark: SparkSession, target: str, files: DataFrame, records:
     """
     seq = time.time_ns()
     tables = files.select("table_name", "columns").distinct().collect()  # one row per table name
-    for table in tables:
+
+    def land(table) -> None:
         named = [F.get("cells", F.lit(i)).alias(name) for i, name in enumerate(table["columns"])]
         (records.where(F.col("table_name") == table["table_name"])
          .select(*named, F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
                  F.col("version").alias("_version"), F.col("folder").alias("_folder"))
          .sortWithinPartitions("_folder", "_version")
          .write.parquet(os.path.join(target, "landing", table["table_name"], f"_seq={seq}")))
+
+    side_by_side([partial(land, table) for table in tables])
     (files.select("table_name", "folder", "version", F.lit(seq).alias("seq"), "columns")
      .write.mode("append").parquet(os.path.join(target, "landing_versions")))
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.layout import cells, wide_layouts
-from quayside.operators.util import union_all
+from quayside.operators.util import side_by_side, union_all
 from quayside.plans import publish as pb
 from quayside.plans.deliveries import (known_cells, land_deliveries, plan_deliveries)
 from quayside.plans.inbox_reports import read_lines
@@ -111,10 +111,10 @@ def refresh_each_delivery(spark: SparkSession, folder: str, target: str | None =
     scope = ("folder", "delivered_at")
     landing = {name: states.where(F.col("table_name") == name).select(*scope, *_named(name)) for name in LANDING_COLUMNS}
     judged = publish_rows_to(spark, landing, target, scope)
+    logs = side_by_side([partial(stage, f"changes/{s.name}", row_changes(pb.read_published(spark, target, s.name), deliveries, s))
+                         for s in LIBRARY_TABLES])
     counts = []
-    for spec in LIBRARY_TABLES:
-        typed = pb.read_published(spark, target, spec.name)
-        changes = stage(f"changes/{spec.name}", row_changes(typed, deliveries, spec))
+    for spec, changes in zip(LIBRARY_TABLES, logs):
         kept = judged[spec.name].groupBy(*scope).agg(
             F.count_if(F.col("reason").isNull()).alias("n_published"), F.count_if(F.col("reason").isNotNull()).alias("n_rejected"))
         changed = changes.groupBy(*scope).agg(*[F.count_if(F.col("change") == kind).alias(f"n_{kind}")

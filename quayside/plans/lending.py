@@ -54,18 +54,19 @@ def peak_copies(tables: dict[str, DataFrame], returns: DataFrame) -> DataFrame:
 
     A loan is out from its date to its first return on or after it, both days included;
     without any return it stays out.  Loans whose returns all lie before them are left
-    out.  Each book's loans are summed per day before days are added up in order, so a
-    book has a row per day at most, however often it is lent.
+    out.  Returns are reduced to one row per loan, with their different dates, before loans
+    meet them, so each loan is looked at once.  Each book's loans are summed per day before
+    days are added up in order, so a book has a row per day at most, however often it is lent.
     """
     loans = tables["issued_status"].where("issued_date is not null and issued_book_isbn is not null").select(
         "issued_id", F.col("issued_book_isbn").alias("isbn"), "issued_date")
-    dates = returns.select("issued_id", try_date("return_date").alias("back")).distinct().withColumn("_any", F.lit(True))
-    periods = loans.join(dates, "issued_id", "left").groupBy("issued_id", "isbn", "issued_date").agg(
-        F.min(F.when(F.col("back") >= F.col("issued_date"), F.col("back"))).alias("back"), F.count("_any").alias("_returns"))
-    periods = periods.where("back is not null or _returns = 0")
-    out = periods.select("isbn", F.col("issued_date").alias("day"), F.lit(1).alias("change"), F.lit(1).alias("loan"))
-    home = periods.where("back is not null").select("isbn", F.date_add("back", 1).alias("day"), F.lit(-1), F.lit(0))
-    days = out.union(home).groupBy("isbn", "day").agg(F.sum("change").alias("change"), F.sum("loan").alias("loans"))
+    dates = returns.groupBy("issued_id").agg(F.collect_set(try_date("return_date")).alias("dates"))
+    back = F.array_min(F.filter("dates", lambda day: day >= F.col("issued_date")))
+    periods = loans.join(dates, "issued_id", "left").withColumn("back", back).where("back is not null or dates is null")
+    changes = F.array(*[F.struct(day.alias("day"), F.lit(change).alias("change"), F.lit(loan).alias("loan"))
+                        for day, change, loan in ((F.col("issued_date"), 1, 1), (F.date_add("back", 1), -1, 0))])
+    days = periods.select("isbn", F.inline(changes)).where("day is not null").groupBy("isbn", "day").agg(
+        F.sum("change").alias("change"), F.sum("loan").alias("loans"))
     at_once = F.sum("change").over(Window.partitionBy("isbn").orderBy("day"))
     peaks = days.withColumn("out", at_once).groupBy("isbn").agg(
         F.sum("loans").alias("n_loans"), F.max("out").alias("peak_out"),

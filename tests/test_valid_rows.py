@@ -204,3 +204,12 @@ def test_broken_references_are_found_by_key(spark):
     assert sorted((r.emp_id or "", r.reason or "", r.n_copies) for r in judged.collect()) == [
         ("", "null_key", 1), ("E1", "", 1), ("E2", "orphan", 1), ("E3", "", 1), ("E4", "orphan", 2)]
     assert written["broken"].columns == ["emp_id"]
+
+
+def test_each_loan_meets_its_returns_once(spark):
+    loans = spark.createDataFrame([("I1", "9", date(2024, 1, 5)), ("I2", "9", date(2024, 1, 6))],
+                                  "issued_id string, issued_book_isbn string, issued_date date")
+    returns = spark.createDataFrame([("I1", "2024-01-01"), ("I1", "2024-01-06")], "issued_id string, return_date string")
+    peaks = lending.peak_copies({"issued_status": loans, "books": spark.createDataFrame([("9", "T")], "isbn string, book_title string")}, returns)
+    assert [tuple(r) for r in peaks.collect()] == [("9", "T", 2, 2, date(2024, 1, 6))]
+    assert peaks._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
